@@ -124,18 +124,23 @@ def repeated_rows(scan: WorkbookScan) -> DataFrame:
     )
 
 
-def cross_file_duplicates(raw: DataFrame, content_columns: list[str]) -> DataFrame:
+def cross_file_duplicates(aligned: DataFrame) -> DataFrame:
     """archivo_a, archivo_b, n_shared: pairs of files sharing at least one non-blank row content.
 
-    Steps: one digest per row content; distinct (digest, file); the sorted file
-    set of each digest; the number of digests per distinct file set; and only
-    then the pairs of each file set, weighted by that number. Pairs are emitted
-    once per distinct file set, not once per shared row.
+    ``aligned`` carries archivo_origen and ``vals``, the row's values in
+    consolidated column order. Steps: one digest per row content; distinct
+    (digest, file); the sorted file set of each digest; the number of digests
+    per distinct file set; and only then the pairs of each file set, weighted by
+    that number. Pairs are emitted once per distinct file set, not once per
+    shared row.
     """
-    cols = [F.col(f"`{c}`") for c in content_columns]
-    content = F.concat_ws("\u001f", *[F.coalesce(c, F.lit(NULL_MARK)) for c in cols])
-    any_value = F.greatest(*[c.isNotNull() for c in cols]) if cols else F.lit(False)
-    per_file = raw.where(any_value).select(F.sha2(content, 256).alias("_d"), F.col("archivo_origen").alias("f")).distinct()
+    vals = F.col("vals")
+    content = F.concat_ws("\u001f", F.transform(vals, lambda v: F.coalesce(v, F.lit(NULL_MARK))))
+    per_file = (
+        aligned.where(F.exists(vals, lambda v: v.isNotNull()))
+        .select(F.sha2(content, 256).alias("_d"), F.col("archivo_origen").alias("f"))
+        .distinct()
+    )
     sets = per_file.groupBy("_d").agg(F.sort_array(F.collect_list("f")).alias("files")).where(F.size("files") >= 2)
     weighted = sets.groupBy("files").agg(F.count(F.lit(1)).alias("w"))
     pairs = weighted.select(

@@ -60,7 +60,7 @@ def unparsed_values_report(frame: DataFrame, columns: list[tuple[str, str, str]]
         ]
     )
     return totals.select(F.explode(rows).alias("r")).select(
-        "r.column_name", "r.role", F.col("r.n_text").cast("long"), F.col("r.n_parsed").cast("long"),
+        "r.column_name", "r.role", F.col("r.n_text").cast("long").alias("n_text"), F.col("r.n_parsed").cast("long").alias("n_parsed"),
         (F.col("r.n_text") - F.col("r.n_parsed")).cast("long").alias("n_unparsed"),
     )
 

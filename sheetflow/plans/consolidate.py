@@ -108,20 +108,31 @@ class Consolidation:
 
     # ---- rows ---------------------------------------------------------------------------
     @cached_property
-    def raw(self) -> DataFrame:
-        """archivo_origen, _row and every input column as trimmed text under its published name.
+    def aligned(self) -> DataFrame:
+        """archivo_origen, _row, pos and vals: each data row's trimmed texts in consolidated order.
 
-        ``_has`` is an array of booleans telling whether the row's file has each column.
+        ``pos`` (per file, from the broadcast layout table) gives the 1-based
+        header position of every consolidated input column in the row's own
+        file, 0 when the file lacks it; ``vals`` is built with one array
+        transform, so the plan stays small however many columns there are.
         """
         specs = self.input_specs
         pos = F.array(*[F.array_position(F.col("names"), F.lit(s.name)) for s in specs]) if specs else F.array()
         rows = self.scan.data_rows(pos=pos.cast("array<int>"))
-        cols = [F.col("archivo").alias(LINEAGE_COLUMN), F.col("_row")]
-        for k, s in enumerate(specs):
-            idx = F.get(F.col("pos"), k)
-            cols.append(trim_cell(F.get(F.col("cells"), idx - F.lit(1))).alias(s.published))
+        vals = F.transform(F.col("pos"), lambda p: F.when(p > 0, trim_cell(F.get(F.col("cells"), p - F.lit(1)))))
+        return rows.select(F.col("archivo").alias(LINEAGE_COLUMN), F.col("_row"), F.col("pos"), vals.alias("vals"))
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        """archivo_origen, _row and every input column as trimmed text under its published name.
+
+        ``pos`` is kept so ``has_column`` can tell whether the row's file has a column.
+        """
+        cols = [F.col(LINEAGE_COLUMN), F.col("_row")]
+        for k, s in enumerate(self.input_specs):
+            cols.append(F.get(F.col("vals"), k).alias(s.published))
         cols.append(F.col("pos"))
-        return rows.select(*cols)
+        return self.aligned.select(*cols)
 
     def text(self, name: str) -> Column:
         """Raw trimmed text of an input column by header name; null literal when absent."""
