@@ -59,11 +59,12 @@ def _dedupe_names(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.when(n > 1, F.concat(F.col(col), F.lit("_"), n.cast("string"))).otherwise(F.col(col)))
 
 
-def standardize_names(columns: DataFrame, fold: bool = False) -> DataFrame:
+def standardize_names(columns: DataFrame, fold: bool = False, both: bool = False) -> DataFrame:
     """column_name, standard_name (plus position): snake_case names with fixed overrides.
 
     ``fold`` also replaces accented letters by their base letter, as used for the
-    published dataset.
+    published dataset; ``both`` returns the plain name as ``standard_name`` and
+    the folded one as ``published_name``.
     """
     override = F.lit(None).cast("string")
     for src, dst in NAME_OVERRIDES.items():
@@ -71,6 +72,9 @@ def standardize_names(columns: DataFrame, fold: bool = False) -> DataFrame:
     std = F.coalesce(override, _snake(F.col("column_name")))
     out = columns.withColumn("standard_name", std)
     out = _dedupe_names(out, "standard_name")
+    if both:
+        folded = out.withColumn("published_name", fold_accents(F.col("standard_name")))
+        return _dedupe_names(folded, "published_name")
     if fold:
         out = _dedupe_names(out.withColumn("standard_name", fold_accents(F.col("standard_name"))), "standard_name")
     return out

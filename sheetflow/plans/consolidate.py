@@ -71,11 +71,8 @@ class Consolidation:
 
     @cached_property
     def specs(self) -> list[ColumnSpec]:
-        std = standardize_names(self.columns_df).select("position", "column_name", "standard_name")
-        pub = standardize_names(self.columns_df, fold=True).select(
-            "column_name", F.col("standard_name").alias("published_name")
-        )
-        rows = std.join(pub, "column_name").orderBy("position").collect()
+        named = standardize_names(self.columns_df, both=True)
+        rows = sorted(named.collect(), key=lambda r: r["position"])
         specs = []
         for r in rows:
             name = r["column_name"]
@@ -107,32 +104,38 @@ class Consolidation:
         return select_article_column(self.names, self.cfg)
 
     # ---- rows ---------------------------------------------------------------------------
+    @cached_property
+    def located(self) -> DataFrame:
+        """Data rows with ``pos``: the 1-based header position of every consolidated input column
+        in the row's own file (0 when the file lacks it), taken from the broadcast layout table."""
+        specs = self.input_specs
+        pos = F.array(*[F.array_position(F.col("names"), F.lit(s.name)) for s in specs]) if specs else F.array()
+        return self.scan.data_rows(pos=pos.cast("array<int>"))
+
     @cached_property
     def aligned(self) -> DataFrame:
-        """archivo_origen, _row, pos and vals: each data row's trimmed texts in consolidated order.
+        """archivo_origen, _row, vals: each data row's trimmed texts in consolidated column order.
 
-        ``pos`` (per file, from the broadcast layout table) gives the 1-based
-        header position of every consolidated input column in the row's own
-        file, 0 when the file lacks it; ``vals`` is built with one array
-        transform, so the plan stays small however many columns there are.
+        ``vals`` is built with one array transform, which keeps the plan small
+        for whole-row operations such as content digests.
         """
-        specs = self.input_specs
-        pos = F.array(*[F.array_position(F.col("names"), F.lit(s.name)) for s in specs]) if specs else F.array()
-        rows = self.scan.data_rows(pos=pos.cast("array<int>"))
         vals = F.transform(F.col("pos"), lambda p: F.when(p > 0, trim_cell(F.get(F.col("cells"), p - F.lit(1)))))
-        return rows.select(F.col("archivo").alias(LINEAGE_COLUMN), F.col("_row"), F.col("pos"), vals.alias("vals"))
+        return self.located.select(F.col("archivo").alias(LINEAGE_COLUMN), F.col("_row"), vals.alias("vals"))
 
     @cached_property
     def raw(self) -> DataFrame:
         """archivo_origen, _row and every input column as trimmed text under its published name.
 
-        ``pos`` is kept so ``has_column`` can tell whether the row's file has a column.
+        Each column is one array lookup into the row's cells at its file's
+        position; ``pos`` is kept so ``has_column`` can tell whether the row's
+        file has a column.
         """
-        cols = [F.col(LINEAGE_COLUMN), F.col("_row")]
+        cols = [F.col("archivo").alias(LINEAGE_COLUMN), F.col("_row")]
         for k, s in enumerate(self.input_specs):
-            cols.append(F.get(F.col("vals"), k).alias(s.published))
+            p = F.get(F.col("pos"), k)
+            cols.append(F.when(p > 0, trim_cell(F.get(F.col("cells"), p - F.lit(1)))).alias(s.published))
         cols.append(F.col("pos"))
-        return self.aligned.select(*cols)
+        return self.located.select(*cols)
 
     def text(self, name: str) -> Column:
         """Raw trimmed text of an input column by header name; null literal when absent."""

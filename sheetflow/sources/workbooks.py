@@ -169,7 +169,7 @@ class WorkbookScan:
             "has_gaps", F.coalesce(F.col("n_present"), F.lit(0)) < F.col("n_rows")
         )
         meta = meta.persist()
-        meta.count()
+        self._n_gap_files = meta.agg(F.count_if(F.col("has_gaps")).alias("n")).first()["n"]
         base.unpersist()
         return meta
 
@@ -225,9 +225,10 @@ class WorkbookScan:
             .withColumn("_row", (rn - F.col("header_row")).cast("long"))
             .drop("row_num", "header_row", "last_row")
         )
-        gaps = self.read_meta.where(F.col("has_gaps"))
-        if gaps.isEmpty():
+        self.meta
+        if self._n_gap_files == 0:
             return present
+        gaps = self.read_meta.where(F.col("has_gaps"))
         expected = (
             gaps.select(
                 "file_path",
