@@ -55,10 +55,13 @@ def column_roles(roles: DataFrame) -> dict[str, str]:
 class Consolidation:
     """Builds the consolidated table of one run and the per-row views derived from it."""
 
-    def __init__(self, inputs: Inputs, cfg: RunConfig = RunConfig()):
+    def __init__(self, inputs: Inputs, cfg: RunConfig = RunConfig(), published_names: dict[str, str] | None = None):
+        """``published_names`` (header name -> published name) overrides the naming of known columns,
+        so that runs over different file sets can keep one stable naming."""
         self.inputs = inputs
         self.cfg = cfg
         self.scan = WorkbookScan(inputs.workbook_files, inputs.sheet_rows, cfg)
+        self.published_names = published_names or {}
 
     # ---- schema -------------------------------------------------------------------------
     @cached_property
@@ -79,7 +82,8 @@ class Consolidation:
             role = "added" if name == LINEAGE_COLUMN else self.roles.get(name, "text")
             if role == "added" and name != LINEAGE_COLUMN:
                 role = "text"
-            specs.append(ColumnSpec(r["position"], name, r["standard_name"], r["published_name"], role))
+            published = self.published_names.get(name, r["published_name"])
+            specs.append(ColumnSpec(r["position"], name, r["standard_name"], published, role))
         clash = [s.name for s in specs if s.published in DERIVED]
         if clash:
             raise SchemaConflictError(f"input already holds columns the run adds: {clash}")

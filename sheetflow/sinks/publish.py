@@ -155,9 +155,7 @@ def publish(
         storage.delete_own(spark, staging)
         raise RowBalanceError(f"input {n_in}, consolidated {n_cons}, written {n_out}: output not published")
 
-    if storage.exists(spark, output):
-        storage.rename(spark, output, f"{output.rstrip('/')}.previous-{run_id}")
-    storage.rename(spark, staging, output)
+    promote(spark, staging, output, run_id)
     out_bytes = storage.size_bytes(spark, output)
 
     fp = figures.get("fingerprint")
@@ -171,6 +169,26 @@ def publish(
     return PublishResult(output, run_id, n_in, n_cons, n_out, n_cols, out_bytes, csv, figures)
 
 
+def promote(spark, staging: str, output: str, run_id: str) -> None:
+    """Move the previous output aside (kept as ``<output>.previous-<run_id>``) and the staging folder in."""
+    if storage.exists(spark, output):
+        storage.rename(spark, output, f"{output.rstrip('/')}.previous-{run_id}")
+    storage.rename(spark, staging, output)
+
+
+def write_verified(df: DataFrame, output: str, opts: WriterOptions, expected_rows: int, run_id: str) -> int:
+    """Write ``df`` to staging, require ``expected_rows`` rows read back, then promote; returns the count."""
+    spark = df.sparkSession
+    staging = f"{output.rstrip('/')}.staging-{run_id}-{storage.uuid.uuid4().hex[:8]}"
+    writer(df, opts).mode("errorifexists").parquet(staging)
+    n_out = spark.read.parquet(staging).count()
+    if n_out != expected_rows:
+        storage.delete_own(spark, staging)
+        raise RowBalanceError(f"expected {expected_rows} rows, wrote {n_out}: output not replaced")
+    promote(spark, staging, output, run_id)
+    return n_out
+
+
 def _log_figures(fig: dict, n: int) -> None:
     def pct(k):
         return None if not n or fig.get(k) is None else round(100.0 * fig[k] / n, 2)

@@ -74,3 +74,11 @@ def materialize(df: DataFrame) -> DataFrame:
     out = cached.checkpoint()
     cached.unpersist()
     return out
+
+
+def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the folders directly inside ``path`` starting with ``prefix``."""
+    fs, p = _fs(spark, path)
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    )
