@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.weekday import weekday_name
 
-SI = F.lit("SI")
+SI_TEXT = "SI"
 
 
 def _pct(n, total):
@@ -28,7 +28,7 @@ def weekday_hour_coverage(frame: DataFrame) -> DataFrame:
 
 def after_hours_share(frame: DataFrame) -> DataFrame:
     """n_rows, n_after_hours, pct_after_hours (null for an empty table)."""
-    out = frame.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("extension_17") == SI).alias("n_after_hours"))
+    out = frame.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("extension_17") == F.lit(SI_TEXT)).alias("n_after_hours"))
     return out.select(
         F.col("n_rows").cast("long"),
         F.col("n_after_hours").cast("long"),
@@ -74,7 +74,7 @@ def branch_weekday_hour_counts(frame: DataFrame) -> DataFrame:
     """Load per (sucursal_norm, iso_dow, grupo_horas): rows, after-hours rows and mapped rows."""
     return frame.groupBy("sucursal_norm", "iso_dow", "grupo_horas").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("extension_17") == SI).alias("n_after_hours"),
+        F.count_if(F.col("extension_17") == F.lit(SI_TEXT)).alias("n_after_hours"),
         F.count("codigo_iglobal").alias("n_mapped"),
     )
 
@@ -91,7 +91,7 @@ def daily_branch_counts(frame: DataFrame) -> DataFrame:
 def after_hours_by_branch(frame: DataFrame) -> DataFrame:
     """n_rows, n_after_hours and pct_after_hours per sucursal_norm (null branch as a group)."""
     return frame.groupBy("sucursal_norm").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("extension_17") == SI).alias("n_after_hours")
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("extension_17") == F.lit(SI_TEXT)).alias("n_after_hours")
     ).withColumn("pct_after_hours", _pct(F.col("n_after_hours"), F.col("n_rows")))
 
 
