@@ -45,5 +45,9 @@ def patient_id(c: Column) -> Column:
 
 
 def is_blank_row(cells: Column) -> Column:
-    """True when no cell of the row holds text after trimming spaces and tabs."""
-    return ~F.exists(cells, lambda x: F.coalesce(trim_cell(x), F.lit("")) != F.lit(""))
+    """True when no cell of the row holds text after trimming spaces and tabs.
+
+    Null cells are skipped by the join, so the row is blank exactly when the
+    joined text has no character other than a space or a tab.
+    """
+    return ~F.coalesce(F.array_join(cells, "").rlike(r"[^ \t]"), F.lit(False))

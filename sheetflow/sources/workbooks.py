@@ -36,6 +36,19 @@ def size_checked_broadcast(df: DataFrame, n_rows: int, max_rows: int) -> DataFra
     return F.broadcast(df) if n_rows <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cluster's cores when the input has fewer splits than cores.
+
+    The cell table may arrive as a single large row group, which Spark reads
+    as one split; without spreading, all per-row parsing would run in one task.
+    Inputs that already have enough splits are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def list_workbooks(files: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Entries of the input folder a run would open: ``file_path``, ``archivo`` and file facts.
 
@@ -98,17 +111,31 @@ class WorkbookScan:
         return self.rows.where(F.col("sheet_no") == F.lit(self.cfg.data_sheet))
 
     def _file_facts(self) -> DataFrame:
+        """Per file: header_row, last_row, header_raw, period_row and period_text.
+
+        Row numbers come from one hash aggregation over integers; the header and
+        period rows are then fetched by an equi-join on (file, row), so no
+        aggregation buffer ever holds a row's cells.
+        """
         cfg = self.cfg
         rn = F.col("row_num")
         is_header_candidate = (rn > F.lit(cfg.preamble_rows)) & ~is_blank_row(F.col("cells"))
         is_period = trim_cell(F.get(F.col("cells"), 0)) == F.lit(cfg.period_label)
-        return self.sheet.groupBy("file_path").agg(
+        bounds = self.sheet.groupBy("file_path").agg(
             F.min(F.when(is_header_candidate, rn)).alias("header_row"),
             F.max(F.when(is_header_candidate, rn)).alias("last_row"),
-            F.min_by(F.col("cells"), F.when(is_header_candidate, rn)).alias("header_raw"),
             F.min(F.when(is_period, rn)).alias("period_row"),
-            F.min_by(F.get(F.col("cells"), 1), F.when(is_period, rn)).alias("period_text"),
-        )
+        ).persist()
+        n = bounds.count()
+        small = size_checked_broadcast(bounds, n, cfg.broadcast_max_rows)
+        cells = self.sheet.select("file_path", "row_num", "cells")
+        header = cells.join(
+            small.select("file_path", F.col("header_row").alias("row_num")), ["file_path", "row_num"]
+        ).select("file_path", F.col("cells").alias("header_raw"))
+        period = cells.join(
+            small.select("file_path", F.col("period_row").alias("row_num")), ["file_path", "row_num"]
+        ).select("file_path", F.get(F.col("cells"), 1).alias("period_text"))
+        return bounds.join(header, "file_path", "left").join(period, "file_path", "left")
 
     @cached_property
     def meta(self) -> DataFrame:
@@ -225,6 +252,7 @@ class WorkbookScan:
             .withColumn("_row", (rn - F.col("header_row")).cast("long"))
             .drop("row_num", "header_row", "last_row")
         )
+        present = spread(present)
         self.meta
         if self._n_gap_files == 0:
             return present
