@@ -15,8 +15,8 @@ def normalize_time(c: Column, rounding: str = "floor") -> Column:
     """Excel day fraction text to 'H:MM:SS' text, with hours not wrapped at midnight.
 
     ``s = (x * 24) * 3600`` in binary64; with ``rounding="floor"`` the parts are
-    truncated, so some whole seconds land one second early, as the exports'
-    original tooling did. ``rounding="nearest"`` rounds ``s`` half away from zero
+    truncated, so some whole seconds land one second early (the default, which
+    keeps published times stable). ``rounding="nearest"`` rounds ``s`` half away from zero
     first, which recovers every whole second. Non-numeric or non-finite text is null.
     """
     x = coerce_numeric(c)

@@ -9,8 +9,9 @@ two keys are one edit apart exactly when
 
 Keys sharing a signature form a group; the group is linked as a star around its
 smallest key, which keeps connectivity without emitting every pair in the
-group. Connected components then come from min-label propagation, with the
-label table checkpointed each round so lineage stays short.
+group. Connected components then come from min-label propagation with
+pointer jumping, with the label table checkpointed each round so lineage stays
+short.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from pyspark.sql import functions as F
 
 from sheetflow.sinks.storage import materialize
 
-MAX_ROUNDS = 64
-
-
 def deletion_signatures(keys: DataFrame, key: str = "k") -> DataFrame:
     """k, sig, pos: every key with the character at 1-based ``pos`` removed, plus (k, k, 0)."""
     k = F.col("_key")
@@ -71,21 +69,29 @@ def _star_edges(groups: DataFrame) -> DataFrame:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """k, label: the smallest vertex of each vertex's component, by min-label propagation.
-
-    Each round joins edges to the current labels and keeps the minimum per
-    vertex; the loop ends when no label changes. Labels are checkpointed to the
-    session's checkpoint directory every round.
+    """k, label: the smallest vertex of each vertex's component.
+
+    Each round offers every vertex the labels of its neighbours and keeps the
+    minimum, then lets each vertex take the label of its label (pointer
+    jumping), so a chain of length d settles in about log2(d) rounds rather than
+    d. Labels only ever decrease and stay inside the component, so the loop ends
+    once a round changes nothing. Labels are checkpointed every round to keep
+    lineage short.
     """
     labels = materialize(vertices.select("k", F.col("k").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = edges.join(labels, edges["a"] == labels["k"]).select(F.col("b").alias("k"), "label")
-        new = materialize(labels.unionByName(offered).groupBy("k").agg(F.min("label").alias("label")))
+        spread = labels.unionByName(offered).groupBy("k").agg(F.min("label").alias("label"))
+        parent = spread.select(F.col("k").alias("_p"), F.col("label").alias("_pl"))
+        jumped = (
+            spread.join(parent, F.col("label") == F.col("_p"), "left")
+            .select("k", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
+        )
+        new = materialize(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "k").where(F.col("label") != F.col("old")).count()
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 
 def article_variant_clusters(fact_keys: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -94,6 +94,18 @@ def test_variant_clusters_match_brute_force(spark):
     assert got == expected
 
 
+def test_variant_clusters_follow_long_chains(spark):
+    # Made-up keys forming one chain of 150 single-insertion steps, plus a far-away pair.
+    chain = ["X" + "A" * i for i in range(150)]
+    facts = spark.createDataFrame([(k,) for k in chain + ["QQQQ", "QQQR"]], "articulo_norm string")
+    dictionary = spark.createDataFrame([("X" + "A" * 149, "C9")], "articulo_norm string, codigo_iglobal string")
+    got = {r["articulo_norm"]: (r["cluster_id"], r["cluster_size"], r["has_code"])
+           for r in article_variant_clusters(facts, dictionary).collect()}
+    expected = {k: ("X", 150, True) for k in chain}
+    expected.update({"QQQQ": ("QQQQ", 2, False), "QQQR": ("QQQQ", 2, False)})
+    assert got == expected
+
+
 def test_code_suggestions_recover_held_out_codes(spark):
     # Made-up dispensing rows: mapped names teach codes; held-out spellings should get them back.
     rows = [("PARACETAMOL 500 MG", "C1")] * 5 + [("IBUPROFENO 400 MG", "C2")] * 3 + [
