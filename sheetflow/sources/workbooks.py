@@ -114,8 +114,10 @@ class WorkbookScan:
         """Per file: header_row, last_row, header_raw, period_row and period_text.
 
         Row numbers come from one hash aggregation over integers; the header and
-        period rows are then fetched by an equi-join on (file, row), so no
-        aggregation buffer ever holds a row's cells.
+        period rows are then fetched together in a second scan, by an equi-join
+        on (file, row) with the broadcast list of target rows, and folded into one row per file; the folding
+        aggregation sees at most two rows per file, so it stays small whatever
+        the number of data rows. The cells are read twice in all.
         """
         cfg = self.cfg
         rn = F.col("row_num")
@@ -127,15 +129,22 @@ class WorkbookScan:
             F.min(F.when(is_period, rn)).alias("period_row"),
         ).persist()
         n = bounds.count()
-        small = size_checked_broadcast(bounds, n, cfg.broadcast_max_rows)
-        cells = self.sheet.select("file_path", "row_num", "cells")
-        header = cells.join(
-            small.select("file_path", F.col("header_row").alias("row_num")), ["file_path", "row_num"]
-        ).select("file_path", F.col("cells").alias("header_raw"))
-        period = cells.join(
-            small.select("file_path", F.col("period_row").alias("row_num")), ["file_path", "row_num"]
-        ).select("file_path", F.get(F.col("cells"), 1).alias("period_text"))
-        return bounds.join(header, "file_path", "left").join(period, "file_path", "left")
+        targets = bounds.select(
+            "file_path", F.col("header_row").alias("row_num"), F.lit(True).alias("_is_h")
+        ).unionByName(
+            bounds.select("file_path", F.col("period_row").alias("row_num"), F.lit(False).alias("_is_h"))
+        ).where(rn.isNotNull())
+        fetched = (
+            self.sheet.select("file_path", "row_num", "cells")
+            .join(size_checked_broadcast(targets, 2 * n, cfg.broadcast_max_rows), ["file_path", "row_num"])
+            .groupBy("file_path")
+            .agg(
+                F.first(F.when(F.col("_is_h"), F.col("cells")), ignorenulls=True).alias("header_raw"),
+                F.first(F.when(~F.col("_is_h"), F.get(F.col("cells"), 1)), ignorenulls=True).alias("period_text"),
+            )
+        )
+        self._kept = [bounds]
+        return bounds.join(fetched, "file_path", "left")
 
     @cached_property
     def meta(self) -> DataFrame:
@@ -198,6 +207,8 @@ class WorkbookScan:
         meta = meta.persist()
         self._n_gap_files = meta.agg(F.count_if(F.col("has_gaps")).alias("n")).first()["n"]
         base.unpersist()
+        for df in self._kept:
+            df.unpersist()
         return meta
 
     @property
