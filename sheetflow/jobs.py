@@ -350,6 +350,16 @@ def daily_branch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def branch_daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch days whose row count departs from that branch's same-weekday baseline (|z| >= 3)."""
+    c = consolidation(spark, tables_dir)
+    frame = c.raw.select(
+        c.dispatch_date().alias("fecha_despacho"),
+        normalize_key(c.text(c.cfg.branch_column)).alias("sucursal_norm"),
+    )
+    return reports.branch_daily_anomalies(frame)
+
+
 def monthly_article_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and summed numeric quantity per month and standard code."""
     c = consolidation(spark, tables_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetflow.functions.weekday import weekday_name
+from sheetflow.functions.weekday import iso_weekday, weekday_name
 
 SI_TEXT = "SI"
 
@@ -175,3 +175,49 @@ def approx_top_articles(frame: DataFrame, share: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows_est")
     )
     return counts.where(F.col("n_rows_est") >= total * F.lit(share))
+
+
+def branch_daily_anomalies(frame: DataFrame, threshold: float = 3.0, min_baseline_days: int = 3) -> DataFrame:
+    """Days on which a branch's row count departs from its own weekday baseline.
+
+    The frame needs ``fecha_despacho`` and ``sucursal_norm``. Rows are first
+    counted per (day, branch) with map-side partial aggregation, so the window
+    that follows sees at most one row per branch and calendar day whatever the
+    row volume. The baseline of a day is the mean and sample standard deviation
+    of the same branch's other days with the same ISO weekday (leave-one-out, so
+    a spike does not raise its own baseline). A day is flagged when it has at
+    least ``min_baseline_days`` baseline days and either ``|z| >= threshold`` or
+    the baseline is constant and the day differs from it. Undated rows are left
+    out; a null branch is its own group.
+    """
+    daily = (
+        frame.where(F.col("fecha_despacho").isNotNull())
+        .groupBy("sucursal_norm", "fecha_despacho")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("iso_dow", iso_weekday(F.col("fecha_despacho")))
+    )
+    w = Window.partitionBy("sucursal_norm", "iso_dow")
+    n = F.col("n_rows")
+    k = F.count(F.lit(1)).over(w) - F.lit(1)
+    s = F.sum(n).over(w) - n
+    ss = F.sum(n * n).over(w) - n * n
+    stats = daily.select(
+        "fecha_despacho", "sucursal_norm", "iso_dow", "n_rows",
+        k.cast("long").alias("n_baseline_days"), s.alias("_s"), ss.alias("_ss"),
+    )
+    kd = F.col("n_baseline_days").cast("double")
+    mean = F.try_divide(F.col("_s").cast("double"), kd)
+    var = F.try_divide(F.col("_ss").cast("double") - F.col("_s").cast("double") * mean, kd - F.lit(1.0))
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    out = stats.select(
+        "fecha_despacho", "sucursal_norm", "iso_dow", F.col("n_rows").cast("long").alias("n_rows"), "n_baseline_days",
+        mean.alias("baseline_mean"), std.alias("baseline_std"),
+    ).withColumn(
+        "z_score",
+        F.when(F.col("baseline_std") > 0, (F.col("n_rows") - F.col("baseline_mean")) / F.col("baseline_std")),
+    )
+    flagged = (F.col("n_baseline_days") >= min_baseline_days) & (
+        (F.abs(F.col("z_score")) >= threshold)
+        | ((F.col("baseline_std") == 0) & (F.col("n_rows").cast("double") != F.col("baseline_mean")))
+    )
+    return out.where(flagged)
