@@ -1,27 +1,35 @@
-"""Distributed 1-based ordinals over a total order, without moving all rows to one task."""
+"""Distributed ordinals over a total order, without moving all rows to one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetflow.sinks.storage import materialize
 
-def ordinal(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row under ``order`` (which must be total).
+#: ``monotonically_increasing_id`` holds the partition above this many bits and the row below them.
+ROW_BITS = 33
 
-    Rows are range-partitioned on the order, each range counts its rows, and a
-    running sum over the per-range counts (one row per range) gives every range
-    its offset. Each task then numbers only its own range.
+
+def ordinal(df: DataFrame, order: list[Column], name: str, partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based position of each row under ``order``.
+
+    Rows are range-partitioned, sorted and checkpointed, since a second evaluation of the
+    range partitioning could sample other boundaries. Each range then counts its rows, and a
+    running sum over the counts (one row per range) gives every range its offset. Rows that
+    tie get distinct positions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_range").orderBy(*order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id()
+    placed = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)).withColumn("__place", place)
+    part = F.shiftright("__place", ROW_BITS)
+    counts = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.partitionBy(F.lit(0)).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    row = F.col("__place") - F.shiftleft("__part", ROW_BITS)
+    # One row per range: the broadcast is bounded by the number of partitions.
     return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.row_number().over(within) + F.col("_offset")).cast("int"))
-        .drop("_range", "_offset")
+        placed.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+        .withColumn(name, (row + F.col("__offset") + 1).cast(kind))
+        .drop("__part", "__place", "__offset")
     )
