@@ -149,14 +149,18 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "t
         F.col("n_repeats").cast("long").alias("n_repeat_words"),
         by_class.alias("class_distance"), by_word.alias("word_distance"),
         (1 / F.sqrt(F.greatest(n_words, F.lit(1)).cast("double"))).alias("noise"),
+        F.monotonically_increasing_id().alias("row"),
     )
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))
     diverges = (F.col("class_distance") > rules.max_class_distance + rules.class_noise * F.col("noise")) & (
         F.col("word_distance") > rules.max_word_distance + rules.word_noise * F.col("noise"))
+    # The row number stops a filter on the verdict from being pushed below the columns it is made of,
+    # where every use of a column would repeat its whole expression.
+    kept = ~failed & ~diverges & (F.col("row") >= 0)
     return measured.select("doc", F.struct(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        "class_distance", "word_distance", (~failed & ~diverges).alias("kept")).alias("quality"))
+        "class_distance", "word_distance", kept.alias("kept")).alias("quality"))
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
