@@ -25,5 +25,5 @@ def fold_hashes(h: Column) -> Column:
 
 
 def double_text(c: Column) -> Column:
-    """A double as text with exactly six fraction digits (1.0 as '1.000000')."""
-    return c.try_cast("decimal(38,6)").cast("string")
+    """A double as text with exactly six fraction digits (1.0 as '1.000000'); from 1e32 on, as Spark prints it."""
+    return F.coalesce(c.try_cast("decimal(38,6)").cast("string"), c.cast("string"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.numbers import coerce_numeric
 
-# Seconds beyond this magnitude cannot be split into whole hours exactly; they give null.
-_MAX_SECONDS = 9.0e15
+# Hours below this many seconds fit a long; beyond it they are written as a decimal.
+_LONG_SECONDS = 3.0e22
 
 
 def normalize_time(c: Column, rounding: str = "floor") -> Column:
@@ -25,12 +25,14 @@ def normalize_time(c: Column, rounding: str = "floor") -> Column:
         s = F.round(s, 0)
     elif rounding != "floor":
         raise ValueError(f"rounding must be 'floor' or 'nearest', not {rounding!r}")
-    ok = s.isNotNull() & ~F.isnan(s) & (F.abs(s) < F.lit(_MAX_SECONDS))
+    ok = s.isNotNull() & ~F.isnan(s) & (F.abs(s) < F.lit(float("inf")))
     h = F.floor(s / F.lit(3600.0))
     m = F.pmod(s, F.lit(3600.0))
     mi = F.floor(m / F.lit(60.0))
     se = F.floor(F.pmod(m, F.lit(60.0)))
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, mi, se))
+    hours = F.when(F.abs(s) < F.lit(_LONG_SECONDS), F.format_string("%02d", h)).otherwise(
+        (s / F.lit(3600.0)).try_cast("decimal(38,0)").cast("string"))
+    return F.when(ok, F.concat(hours, F.format_string(":%02d:%02d", mi, se)))
 
 
 def hour_of(t: Column) -> Column:

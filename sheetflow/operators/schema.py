@@ -52,11 +52,15 @@ def _snake(c):
     return F.regexp_replace(s, r"^_+|_+$", "")
 
 
-def _dedupe_names(df: DataFrame, col: str) -> DataFrame:
-    """Suffix later repeats of a name with '_2', '_3', ... in position order."""
-    w = Window.partitionBy(col).orderBy("position")
-    n = F.row_number().over(w)
-    return df.withColumn(col, F.when(n > 1, F.concat(F.col(col), F.lit("_"), n.cast("string"))).otherwise(F.col(col)))
+def _dedupe_names(df: DataFrame, col: str, passes: int = 3) -> DataFrame:
+    """Suffix later repeats of a name with '_2', '_3', ... in position order.
+
+    A suffixed name can meet a column that already has it, so the names are gone through again.
+    """
+    for _ in range(passes):
+        n = F.row_number().over(Window.partitionBy(col).orderBy("position"))
+        df = df.withColumn(col, F.when(n > 1, F.concat(F.col(col), F.lit("_"), n.cast("string"))).otherwise(F.col(col)))
+    return df
 
 
 def standardize_names(columns: DataFrame, fold: bool = False, both: bool = False) -> DataFrame:

@@ -38,6 +38,10 @@ class SchemaConflictError(ValueError):
     """The input already holds a column the run would add."""
 
 
+#: Columns that ``enriched`` derives for reports but a publication doesn't hold.
+DERIVED = ("articulo_norm", "fecha_despacho_d")
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     position: int
@@ -110,11 +114,11 @@ class Consolidation:
     # ---- rows ---------------------------------------------------------------------------
     @cached_property
     def located(self) -> DataFrame:
-        """Data rows with ``pos``: the 1-based header position of every consolidated input column
+        """Data rows with ``_pos``: the 1-based header position of every consolidated input column
         in the row's own file (0 when the file lacks it), taken from the broadcast layout table."""
         specs = self.input_specs
         pos = F.array(*[F.array_position(F.col("names"), F.lit(s.name)) for s in specs]) if specs else F.array()
-        return self.scan.data_rows(pos=pos.cast("array<int>"))
+        return self.scan.data_rows(_pos=pos.cast("array<int>"))
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -123,7 +127,7 @@ class Consolidation:
         ``vals`` is built with one array transform, which keeps the plan small
         for whole-row operations such as content digests.
         """
-        vals = F.transform(F.col("pos"), lambda p: F.when(p > 0, trim_cell(F.get(F.col("cells"), p - F.lit(1)))))
+        vals = F.transform(F.col("_pos"), lambda p: F.when(p > 0, trim_cell(F.get(F.col("cells"), p - F.lit(1)))))
         return self.located.select(F.col("archivo").alias(LINEAGE_COLUMN), F.col("_row"), vals.alias("vals"))
 
     @cached_property
@@ -131,14 +135,14 @@ class Consolidation:
         """archivo_origen, _row and every input column as trimmed text under its published name.
 
         Each column is one array lookup into the row's cells at its file's
-        position; ``pos`` is kept so ``has_column`` can tell whether the row's
+        position; ``_pos`` is kept so ``has_column`` can tell whether the row's
         file has a column.
         """
         cols = [F.col("archivo").alias(LINEAGE_COLUMN), F.col("_row")]
         for k, s in enumerate(self.input_specs):
-            p = F.get(F.col("pos"), k)
+            p = F.get(F.col("_pos"), k)
             cols.append(F.when(p > 0, trim_cell(F.get(F.col("cells"), p - F.lit(1)))).alias(s.published))
-        cols.append(F.col("pos"))
+        cols.append(F.col("_pos"))
         return self.located.select(*cols)
 
     def text(self, name: str) -> Column:
@@ -150,7 +154,7 @@ class Consolidation:
         """Whether the row's own file has the column."""
         for k, s in enumerate(self.input_specs):
             if s.name == name:
-                return F.get(F.col("pos"), k) > F.lit(0)
+                return F.get(F.col("_pos"), k) > F.lit(0)
         return F.lit(False)
 
     def typed_value(self, spec: ColumnSpec, role: str | None = None) -> Column:
@@ -177,7 +181,7 @@ class Consolidation:
         return {
             "hora_despacho": hora,
             "hour": hour,
-            "extension_17": after_hours_flag(hour, self.cfg.after_hours_from),
+            "extension_17": after_hours_flag(F.substring_index(hora, ":", 1).try_cast("decimal(38,0)"), self.cfg.after_hours_from),
             "grupo_horas": band,
         }
 
@@ -197,9 +201,11 @@ class Consolidation:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """Raw text plus the derived features and code, before typing (keeps _row and pos)."""
+        """Raw text plus the derived features and code, before typing (keeps _row and _pos)."""
         feats = self.time_features()
-        frame = self.raw.withColumns(
+        # Input columns that share a name with a derived one are set aside and published as they were.
+        own = {f"_own_{c}": F.col(c) for c in DERIVED if c in self.raw.columns}
+        frame = self.raw.withColumns(own).withColumns(
             {
                 "_hora": feats["hora_despacho"],
                 "_hour": feats["hour"],
@@ -225,6 +231,7 @@ class Consolidation:
     def typed(self) -> DataFrame:
         """The consolidated, typed and mapped table with ``_row`` kept for ordering and audit."""
         frame = self.enriched
+        frame = frame.withColumns({c: F.col(f"_own_{c}") for c in DERIVED if f"_own_{c}" in frame.columns})
         frame = frame.withColumns({s.published: self.typed_value(s) for s in self.input_specs if s.role != "text"})
         return frame.select(*self.published_columns(), "_row")
 

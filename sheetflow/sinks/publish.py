@@ -78,7 +78,7 @@ def writer(df: DataFrame, opts: WriterOptions):
         .option("parquet.block.row.count.limit", str(opts.row_group_rows))
         .option("parquet.page.size", str(opts.page_size_bytes))
         .option("parquet.enable.dictionary", str(opts.dictionary).lower())
-        .option("parquet.statistics.enabled", str(opts.statistics).lower())
+        .option("parquet.column.statistics.enabled", str(opts.statistics).lower())
     )
 
 
@@ -170,10 +170,20 @@ def publish(
 
 
 def promote(spark, staging: str, output: str, run_id: str) -> None:
-    """Move the previous output aside (kept as ``<output>.previous-<run_id>``) and the staging folder in."""
-    if storage.exists(spark, output):
-        storage.rename(spark, output, f"{output.rstrip('/')}.previous-{run_id}")
-    storage.rename(spark, staging, output)
+    """Move the previous output aside (kept as ``<output>.previous-<run_id>``) and the staging folder in.
+
+    If the second move fails, the previous output is put back.
+    """
+    previous = f"{output.rstrip('/')}.previous-{run_id}"
+    replaces = storage.exists(spark, output)
+    if replaces:
+        storage.rename(spark, output, previous)
+    try:
+        storage.rename(spark, staging, output)
+    except Exception:
+        if replaces:
+            storage.rename(spark, previous, output)
+        raise
 
 
 def write_verified(df: DataFrame, output: str, opts: WriterOptions, expected_rows: int, run_id: str) -> int:

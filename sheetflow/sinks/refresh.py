@@ -45,12 +45,13 @@ def replace_changed_files(
     """Bring ``published`` up to date with the current folder, file by file.
 
     ``previous_manifest`` (archivo, hash, registros) describes the published
-    version. Files the manifest diff calls added or changed get all their rows
+    version, with fingerprints over all columns (``file_fingerprint(scan, None)``). Files the manifest diff calls added or changed get all their rows
     recomputed; removed files lose their rows; every other row is kept as is.
     """
     spark = current.inputs.sheet_rows.sparkSession
     run_id = run_id_of(now)
-    manifest = audit_manifest(current.scan, file_fingerprint(current.scan, current.cfg.hash_columns)).persist()
+    # All columns count here: an edit anywhere in a file must reach the published rows.
+    manifest = audit_manifest(current.scan, file_fingerprint(current.scan, None)).persist()
     diff = manifest_diff(previous_manifest, manifest)
     touched = diff.where(F.col("status").isin(ADDED, CHANGED, REMOVED)).select(
         F.col("archivo").alias("archivo_origen"), "status"
@@ -73,7 +74,8 @@ def replace_changed_files(
     new = kept.unionByName(fresh.drop("_row"), allowMissingColumns=True)
     new = new.select(*[F.col(f"`{c}`") if c in new.columns else F.lit(None).alias(c) for c in columns])
     n = write_verified(new, published, current.cfg.writer, n_kept + n_fresh, run_id)
-    csv = write_audit_csv(manifest, audit_dir, run_id) if audit_dir else None
+    audited = audit_manifest(current.scan, file_fingerprint(current.scan, current.cfg.hash_columns))
+    csv = write_audit_csv(audited, audit_dir, run_id) if audit_dir else None
     manifest.unpersist()
     touched.unpersist()
     return RefreshResult(published, run_id, counts.get(ADDED, 0) + counts.get(CHANGED, 0), counts.get(REMOVED, 0), n, csv)

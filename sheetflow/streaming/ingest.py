@@ -118,15 +118,19 @@ class WorkbookIngest:
         if n_read:
             cons = Consolidation(inputs, self.cfg, self._names(cons, batch_id))
             rows = cons.typed.drop("_row")
+            # Files without a dispensing time count too, as they do in a batch with others that have it.
+            for name, value in (("extension_17", F.lit("NO")), ("grupo_horas", F.lit(None).cast("string"))):
+                if name not in rows.columns:
+                    rows = rows.withColumn(name, value)
             self._commit(rows, "rows", batch_id, parquet_opts=True)
             manifest = audit_manifest(cons.scan, file_fingerprint(cons.scan, self.cfg.hash_columns))
             self._commit(manifest, "manifest", batch_id)
-            if "grupo_horas" in rows.columns and "fecha_despacho" in rows.columns:
-                bands = rows.groupBy("fecha_despacho", "grupo_horas").agg(
-                    F.count(F.lit(1)).cast("long").alias("n_rows"),
-                    F.count_if(F.col("extension_17") == F.lit("SI")).cast("long").alias("n_after_hours"),
-                )
-                self._commit(bands, "hour_bands", batch_id)
+            day = F.col("fecha_despacho") if "fecha_despacho" in rows.columns else F.lit(None).cast("date")
+            bands = rows.groupBy(day.alias("fecha_despacho"), "grupo_horas").agg(
+                F.count(F.lit(1)).cast("long").alias("n_rows"),
+                F.count_if(F.col("extension_17") == F.lit("SI")).cast("long").alias("n_after_hours"),
+            )
+            self._commit(bands, "hour_bands", batch_id)
         for r in status.where(F.col("status") != F.lit(READ)).collect():
             log.warning("arrival %s %s: %s", r["archivo"], r["status"], r["reason"])
         # The status table is written last: its folder marks the batch as committed.
