@@ -39,7 +39,7 @@ class SchemaConflictError(ValueError):
 
 
 #: Columns that ``enriched`` derives for reports but a publication doesn't hold.
-DERIVED = ("articulo_norm", "fecha_despacho_d")
+REPORT_ONLY = ("articulo_norm", "fecha_despacho_d")
 
 
 @dataclass(frozen=True)
@@ -204,7 +204,7 @@ class Consolidation:
         """Raw text plus the derived features and code, before typing (keeps _row and _pos)."""
         feats = self.time_features()
         # Input columns that share a name with a derived one are set aside and published as they were.
-        own = {f"_own_{c}": F.col(c) for c in DERIVED if c in self.raw.columns}
+        own = {f"_own_{c}": F.col(c) for c in REPORT_ONLY if c in self.raw.columns}
         frame = self.raw.withColumns(own).withColumns(
             {
                 "_hora": feats["hora_despacho"],
@@ -231,7 +231,7 @@ class Consolidation:
     def typed(self) -> DataFrame:
         """The consolidated, typed and mapped table with ``_row`` kept for ordering and audit."""
         frame = self.enriched
-        frame = frame.withColumns({c: F.col(f"_own_{c}") for c in DERIVED if f"_own_{c}" in frame.columns})
+        frame = frame.withColumns({c: F.col(f"_own_{c}") for c in REPORT_ONLY if f"_own_{c}" in frame.columns})
         frame = frame.withColumns({s.published: self.typed_value(s) for s in self.input_specs if s.role != "text"})
         return frame.select(*self.published_columns(), "_row")
 
