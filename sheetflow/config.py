@@ -8,41 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Columns typed as dates, in the order the dispensing exports name them.
-DATE_COLUMNS = (
-    "FECHA GENERACION RECETA",
-    "FECHA VIGENCIA RECETA",
-    "FECHA DESPACHO",
-    "FECHA PROXIMO DESPACHO",
-    "FECHA DE NACIMIENTO",
-    "FECHA VENCIMIENTO",
-    "FECHA DESPACHO DOMICILIO",
-)
-
-# Columns holding Excel day fractions, turned into HH:MM:SS text.
-TIME_COLUMNS = (
-    "HORA GENERACION RECETA",
-    "HORA DESPACHO",
-    "HORA DESPACHO DOMICILIO",
-)
-
-# Columns read as doubles (identifiers included); CANTIDAD DESPACHADA stays text.
-NUMERIC_COLUMNS = (
-    "N°",
-    "NUMERO RCETA",
-    "ID ARTICULO HIJO",
-    "TOTAL RECETADO",
-    "CANT POR PERIODICIDAD",
-    "TOTAL PRESCRIPCIONES POR RECETA",
-    "ID RECETA",
-    "EDAD AÑOS",
-    "EDAD MESES",
-    "EDAD DIAS",
-)
-
-# Columns a run appends, in output order (archivo_origen is placed with the inputs).
-ADDED_COLUMNS = ("archivo_origen", "extension_17", "grupo_horas", "iso_dow", "codigo_iglobal")
-
 # Spanish weekday names, Monday (ISO day 1) to Sunday (ISO day 7).
 WEEKDAY_NAMES = ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo")
 
@@ -98,8 +63,7 @@ class RunConfig:
     rounding: str = "floor"
     na_text: bool = False
     excel_serials: bool = False
-    date_columns: tuple = DATE_COLUMNS
-    time_columns: tuple = TIME_COLUMNS
-    numeric_columns: tuple = NUMERIC_COLUMNS
+    #: Columns added to the published ones, in order: (name, SQL expression over the columns before it).
+    added_columns: tuple[tuple[str, str], ...] = ()
     broadcast_max_rows: int = 2_000_000
     writer: WriterOptions = field(default_factory=WriterOptions)

@@ -508,9 +508,11 @@ PUBLISHED_ANALYSIS_COLUMNS = (
 )
 
 
-def publish_to_scratch(spark: SparkSession, tables_dir: str, **options) -> tuple[Consolidation, PublishResult]:
+def publish_to_scratch(
+    spark: SparkSession, tables_dir: str, cfg: RunConfig = RunConfig(), **options
+) -> tuple[Consolidation, PublishResult]:
     """Run a verified publish of ``tables_dir`` into a new folder under the checkpoint directory."""
-    c = consolidation(spark, tables_dir)
+    c = consolidation(spark, tables_dir, cfg)
     root = storage.scratch(spark, "publish")
     return c, publish(c, f"{root}/dataset", f"{root}/audit", **options)
 
@@ -521,6 +523,19 @@ def publish_dispensing_dataset(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(res.output)
 
 
+#: Days from prescription to dispensing, and whether both fall on one day.
+WAITING_COLUMNS = (
+    ("dias_espera", "datediff(fecha_despacho, fecha_generacion_receta)"),
+    ("mismo_dia", "CASE WHEN dias_espera = 0 THEN 'SI' ELSE 'NO' END"),
+)
+
+
+def publish_with_added_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full run with the waiting time of each dispensing as two more columns."""
+    _, res = publish_to_scratch(spark, tables_dir, RunConfig(added_columns=WAITING_COLUMNS))
+    return spark.read.parquet(res.output)
+
+
 def publish_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish as exactly one Parquet file ordered by source file and row; returns its rows."""
     _, res = publish_to_scratch(spark, tables_dir, single_file=True)

@@ -8,9 +8,11 @@ join to the de-duplicated dictionary. No data row is shuffled.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from sheetflow.operators.schema import (
 from sheetflow.sources.tables import Inputs
 from sheetflow.sources.workbooks import WorkbookScan
 
+log = logging.getLogger(__name__)
+
 DERIVED = ("extension_17", "grupo_horas", "iso_dow", "codigo_iglobal")
 
 
@@ -216,24 +220,44 @@ class Consolidation:
         ).withColumn("iso_dow", iso_weekday(F.col("fecha_despacho_d")))
         return self.mapped(frame)
 
-    def published_columns(self) -> list[str]:
+    def _standard_columns(self) -> list[str]:
+        """Input columns and the derived ones whose source some file has; a warning names the others."""
         out = [s.published for s in self.specs]
-        names = set(self.names)
-        if self.cfg.time_column in names:
-            out += ["extension_17", "grupo_horas"]
-        if self.cfg.date_column in names:
-            out.append("iso_dow")
-        if self.article is not None:
-            out.append("codigo_iglobal")
-        return out
+        sources = {
+            self.cfg.time_column: ["extension_17", "grupo_horas"], self.cfg.date_column: ["iso_dow"]}
+        for source, derived in sources.items():
+            if source in self.names:
+                out += derived
+            else:
+                log.warning("no workbook has the column %r; left out: %s", source, ", ".join(derived))
+        return out + ["codigo_iglobal"] * (self.article is not None)
+
+    def _with_added_columns(self, frame: DataFrame) -> DataFrame:
+        """``frame`` and the columns of ``RunConfig.added_columns``, but those whose source no file has."""
+        for name, rule in self.cfg.added_columns:
+            if name.lower() in map(str.lower, frame.columns):
+                raise SchemaConflictError(f"the dataset already has a column {name!r}")
+            try:
+                frame = frame.withColumn(name, F.expr(rule))
+            except AnalysisException as e:
+                if not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+                    raise
+                log.warning("added column %r left out, since its source is absent: %s", name, rule)
+        return frame
 
     @cached_property
     def typed(self) -> DataFrame:
-        """The consolidated, typed and mapped table with ``_row`` kept for ordering and audit."""
+        """The consolidated, typed and mapped table with ``_row`` kept for ordering and audit.
+
+        The metadata of each input column holds its header, which tells a later run where the
+        column came from, whatever name it was published under.
+        """
         frame = self.enriched
         frame = frame.withColumns({c: F.col(f"_own_{c}") for c in REPORT_ONLY if f"_own_{c}" in frame.columns})
         frame = frame.withColumns({s.published: self.typed_value(s) for s in self.input_specs if s.role != "text"})
-        return frame.select(*self.published_columns(), "_row")
+        headers = {s.published: {"header": s.name} for s in self.specs}
+        columns = [F.col(f"`{c}`").alias(c, metadata=headers.get(c, {})) for c in self._standard_columns()]
+        return self._with_added_columns(frame.select(*columns, "_row"))
 
     def published(self) -> DataFrame:
         """The consolidated table exactly as published (no ``_row``)."""

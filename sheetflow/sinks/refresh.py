@@ -35,6 +35,20 @@ class RefreshResult:
     audit_csv: str | None
 
 
+def _renamed(published: DataFrame, current: Consolidation) -> DataFrame:
+    """Rows of an earlier version under the names that ``current`` gives to the same headers.
+
+    Names that differ only in case get suffixes in file order, so new files can change them.
+    """
+    names = {s.name: s.published for s in current.specs}
+    columns = {names.get(f.metadata["header"]) if "header" in f.metadata else f.name: F.col(f"`{f.name}`") for f in published.schema}
+    if "extension_17" not in columns:
+        # No earlier file had a dispensing time; such rows don't count as after hours.
+        columns["extension_17"] = F.lit("NO")
+    wanted = current.published().columns
+    return published.select(*[c.alias(name) for name, c in columns.items() if name in wanted])
+
+
 def replace_changed_files(
     published: str,
     previous_manifest: DataFrame,
@@ -58,8 +72,7 @@ def replace_changed_files(
     ).persist()
     counts = {r["status"]: r["n"] for r in touched.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     replaced = touched.where(F.col("status") != F.lit(REMOVED)).select("archivo_origen")
-    # One row per touched file: bounded by the number of workbooks, broadcast to the row scans.
-    fresh = current.typed.join(F.broadcast(replaced), "archivo_origen", "left_semi")
+    fresh = current.typed.join(replaced, "archivo_origen", "left_semi")
     expected_fresh = (
         manifest.join(replaced.withColumnRenamed("archivo_origen", "archivo"), "archivo", "left_semi")
         .agg(F.coalesce(F.sum("registros"), F.lit(0)).alias("n"))
@@ -68,11 +81,10 @@ def replace_changed_files(
     n_fresh = fresh.count()
     if n_fresh != expected_fresh:
         raise RowBalanceError(f"replaced files: read {expected_fresh} rows, consolidated {n_fresh}")
-    kept = spark.read.parquet(published).join(F.broadcast(touched.select("archivo_origen")), "archivo_origen", "left_anti")
+    kept = _renamed(spark.read.parquet(published), current).join(touched.select("archivo_origen"), "archivo_origen", "left_anti")
     n_kept = kept.count()
-    columns = current.published_columns()
     new = kept.unionByName(fresh.drop("_row"), allowMissingColumns=True)
-    new = new.select(*[F.col(f"`{c}`") if c in new.columns else F.lit(None).alias(c) for c in columns])
+    new = new.select(*[F.col(f"`{f.name}`").alias(f.name, metadata=f.metadata) for f in current.published().schema])
     n = write_verified(new, published, current.cfg.writer, n_kept + n_fresh, run_id)
     audited = audit_manifest(current.scan, file_fingerprint(current.scan, current.cfg.hash_columns))
     csv = write_audit_csv(audited, audit_dir, run_id) if audit_dir else None
