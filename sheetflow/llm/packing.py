@@ -40,7 +40,7 @@ PROBE = "ab12.-c#"
 
 
 class TextEncoder:
-    """Token ids of texts, as little-endian 32-bit bytes, encoding each distinct word once.
+    """Token ids of texts, as unsigned 32-bit numbers, encoding each distinct word once.
 
     Holds for tokenizers that lower-case texts, drop white space and never join pieces across it.
     ``held`` has the tokenizer's ``definition`` and gets the tokenizer and the words met so far; a
@@ -76,24 +76,33 @@ class TextEncoder:
         if len(known) > CACHED_WORDS:
             known.clear()
             self.held["parts"].clear()
-        others = []
-        for word in words:
-            if word not in known:
+        found, others = list(map(known.get, words)), []
+        for i, ids in enumerate(found):
+            if ids is None:
+                word = words[i]
                 if self.held["plain"] and word.isascii() and word.isprintable() and "'" not in word:
-                    known[word] = self._from_parts(word)
+                    found[i] = known[word] = self._from_parts(word)
                 else:
-                    others.append(word)
+                    others.append(i)
         for i in range(0, len(others), 10_000):
-            known.update(zip(others[i : i + 10_000], self._whole(others[i : i + 10_000]), strict=True))
-        return [known[w] for w in words]
+            batch = others[i : i + 10_000]
+            for at, ids in zip(batch, self._whole([words[j] for j in batch]), strict=True):
+                found[at] = known[words[at]] = ids
+        return found
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; a null text has none."""
         lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         offsets, coded = lists.offsets.to_numpy(), lists.values.dictionary_encode()
         pieces = self._pieces(coded.dictionary.to_pylist())
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        return [b"".join([pieces[c] for c in codes[a:b].tolist()]) for a, b in itertools.pairwise(offsets.tolist())]
+        table, sizes = np.frombuffer(b"".join(pieces), dtype="<u4"), np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        # Each word's ids lie together in the table; all words' ids are gathered at once.
+        each = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        begins = (np.cumsum(sizes) - sizes)[codes]
+        ids = table[np.repeat(begins - ends[:-1], each) + np.arange(ends[-1])]
+        return [ids[a:b] for a, b in itertools.pairwise(ends[offsets].tolist())]
 
 
 class LexicalIndex:
@@ -101,7 +110,7 @@ class LexicalIndex:
 
     def __init__(self, documents: list[np.ndarray]):
         counts = [np.unique(d, return_counts=True) for d in documents]
-        terms = np.concatenate([t for t, _ in counts])
+        terms = np.concatenate([t for t, _ in counts]).astype(np.int64)
         frequency = np.concatenate([c for _, c in counts]).astype(np.float32)
         owner = np.repeat(np.arange(len(documents), dtype=np.int32), [len(t) for t, _ in counts])
         length = np.array([len(d) for d in documents], dtype=np.float32)
@@ -172,16 +181,15 @@ def pack(docs: DataFrame, tokenizer_path: str, end_token: int, window: int = 409
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     held = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = held // SHARD_BYTES + 1
-    end = np.array([end_token], dtype="<u4").tobytes()
+    end = np.array([end_token], dtype="<u4")
 
     def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
-        ids = [b + end for b in TextEncoder(shared.value).encode(rows["text"].combine_chunks())]
-        documents = [np.frombuffer(b, dtype="<u4").astype(np.int64) for b in ids]
+        documents = [np.concatenate([ids, end]) for ids in TextEncoder(shared.value).encode(rows["text"].combine_chunks())]
         pieces = np.array(list(fill_windows(documents, window)), dtype=np.int64)
         which, start, length, number, offset = pieces.T
         return pa.table({
             "id": rows["id"].take(pa.array(which)), "start": start, "length": length,
-            "ids": pa.array([ids[d][4 * s : 4 * (s + n)] for d, s, n in pieces[:, :3].tolist()], pa.binary()),
+            "ids": pa.array([documents[d][s : s + n].tobytes() for d, s, n in pieces[:, :3].tolist()], pa.binary()),
             "doc_tokens": np.array([len(d) for d in documents])[which],
             "sequence_id": (key[0].as_py() << 32) + number, "offset": offset})
 
