@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from sheetflow.llm.words import words
 
 BUCKETS = 2**15
-CACHED_WORDS = 500_000
 #: Documents decoded side by side.
 TOGETHER = 2_500
 #: First and last code point of the main letter ranges by script.
@@ -86,15 +85,31 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
     return LanguageModel(languages, (weights - weights.mean(axis=0)).astype(np.float32), {s: used[s].to_numpy() for s in used})
 
 
-def score_word(model: LanguageModel, word: str) -> np.ndarray:
-    """Relative log-likelihood of a lower-case word by language; zeros if it says nothing."""
-    script = script_of(word)
-    if script is None:
-        return np.zeros(len(model.languages), dtype=np.float32)
-    padded = f" {word} "
-    scores = model.weights[:, [zlib.crc32(padded[i : i + 3].encode()) % BUCKETS for i in range(len(word))]].sum(axis=1)
-    used = model.scripts.get(script)
-    return np.where(used, scores, scores.min() - 20) if used is not None and used.any() else scores
+def read_words(model: LanguageModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Relative log-likelihood by language of lower-case words, one row a word, and their numbers of letters.
+
+    A word without letters says nothing: its row is zero. All words are read at once, as code points.
+    """
+    text = np.frombuffer(f" {' '.join([w or '0' for w in words])} ".encode("utf-32-le"), dtype="<u4").astype(np.int64)
+    inside = text[1:-1] != ord(" ")
+    sizes = np.array([len(w) or 1 for w in words])
+    starts = np.cumsum(sizes) - sizes
+    # Each character is the middle of one trigram, which fits a long.
+    grams = pa.array((text[:-2] << 42 | text[1:-1] << 21 | text[2:])[inside]).dictionary_encode()
+    buckets = [zlib.crc32("".join(chr(g >> shift & 0x1FFFFF) for shift in (42, 21, 0)).encode()) % BUCKETS for g in grams.dictionary.to_pylist()]
+    scores = np.add.reduceat(model.weights.T[buckets][grams.indices.to_numpy()], starts, axis=0)
+
+    names = [None, *SCRIPTS, "other"]
+    characters = pa.array(text[1:-1][inside]).dictionary_encode()
+    scripts = np.array([names.index(script_of(chr(c))) for c in characters.dictionary.to_pylist()])[characters.indices.to_numpy()]
+    letters = np.add.reduceat((scripts > 0).astype(np.int64), starts)
+    first = np.minimum.reduceat(np.where(scripts > 0, np.arange(len(scripts)), len(scripts) - 1), starts)
+    for number, name in enumerate(names):
+        used, rows = model.scripts.get(name), scripts[first] == number
+        if used is not None and used.any() and rows.any():
+            scores[rows] = np.where(used, scores[rows], scores[rows].min(axis=1, keepdims=True) - 20)
+    scores[letters == 0] = 0
+    return scores, letters
 
 
 def decode(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
@@ -137,20 +152,12 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
         "languages": model.languages, "weights": model.weights, "scripts": model.scripts})
     kind = "language string, score double" + ", spans array<struct<first_word:int,end_word:int,language:string>>" * spans
 
-    def label(texts: pa.Array, held: LanguageModel, known: dict) -> pd.DataFrame:
+    def label(texts: pa.Array, held: LanguageModel) -> pd.DataFrame:
         lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
         coded, offsets = lists.values.dictionary_encode(), lists.offsets.to_numpy().astype(np.int64)
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        table, letters = [], []
-        for word in coded.dictionary.to_pylist():
-            if word not in known:
-                known[word] = score_word(held, word), sum(map(str.isalpha, word))
-            table.append(known[word][0])
-            letters.append(known[word][1])
+        table, letters = read_words(held, coded.dictionary.to_pylist())
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        scores = np.array(table, dtype=np.float32).reshape(-1, len(held.languages))[codes]
-        size = np.array(letters, dtype=np.int64)[codes]
+        scores, size = table[codes], letters[codes]
         labels = decode(scores, offsets, penalty)
         owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
         held_by = np.bincount(owner * len(held.languages) + labels, size, len(texts) * len(held.languages)).reshape(len(texts), -1)
@@ -164,11 +171,10 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
 
     @F.pandas_udf(kind)
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        held = LanguageModel(**{k: shared.value[k] for k in ("languages", "weights", "scripts")})
-        known = shared.value.setdefault("known", {})
+        held = LanguageModel(**shared.value)
         for batch in batches:
             texts = pa.array(batch, pa.large_string())
-            parts = [label(texts[i : i + TOGETHER], held, known) for i in range(0, len(texts), TOGETHER)]
+            parts = [label(texts[i : i + TOGETHER], held) for i in range(0, len(texts), TOGETHER)]
             yield pd.concat(parts, ignore_index=True)
 
     found = docs.select(F.struct("*").alias("doc")).withColumn("found", identify(F.col(f"doc.{text}")))
