@@ -59,9 +59,10 @@ def script_of(word: str) -> str | None:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 10_000) -> LanguageModel:
-    """Fit a model on about ``sample`` of the rows, or on all if there are fewer."""
+    """Fit a model on about ``sample`` of the rows, or on all if there are fewer. Equal texts count once."""
     share = min(1.0, sample / max(labelled.count(), 1))
-    picked = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000)
+    # Copies of a text are picked together, so without this a frequent text could bring any number of rows.
+    picked = labelled.where(F.pmod(F.xxhash64(text), F.lit(2**40)) < share * 2**40).select(language, text).distinct()
     counted = picked.select(F.col(language).alias("language"), F.explode(words(F.lower(text))).alias("word")).groupBy(
         "language", "word").agg(F.count(F.lit(1)).alias("n"))
     padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
