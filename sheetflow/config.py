@@ -65,5 +65,7 @@ class RunConfig:
     excel_serials: bool = False
     #: Columns added to the published ones, in order: (name, SQL expression over the columns before it).
     added_columns: tuple[tuple[str, str], ...] = ()
+    #: Limits of what is broadcast: rows of narrow tables, and bytes of the workbooks' layouts.
     broadcast_max_rows: int = 2_000_000
+    broadcast_max_bytes: int = 256 << 20
     writer: WriterOptions = field(default_factory=WriterOptions)

@@ -25,7 +25,7 @@ from sheetflow.operators.variants import article_variant_clusters as variant_clu
 from sheetflow.operators.suggest import suggest_codes
 from sheetflow.plans.consolidate import Consolidation
 from sheetflow.sinks import storage
-from sheetflow.sinks.publish import PublishResult, publish, read_audit_csv, row_balance
+from sheetflow.sinks.publish import MONTH_COLUMN, PublishResult, publish, read_audit_csv, row_balance
 from sheetflow.sources.tables import load_inputs
 from sheetflow.sources.workbooks import require_workbooks
 
@@ -435,7 +435,7 @@ def out_of_period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = consolidation(spark, tables_dir)
     rows = c.raw.select("archivo_origen", c.dispatch_date().alias("fecha_despacho"))
     periods = c.scan.read_meta.select("archivo", "period_start", "period_end")
-    return quality.out_of_period_rows(rows, periods)
+    return quality.out_of_period_rows(rows, c.scan.broadcastable(periods))
 
 
 def expired_lot_dispenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,7 +470,7 @@ def audit_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """hash, n_rows of the typed consolidated table."""
     c = consolidation(spark, tables_dir)
-    return audit.dataset_fingerprint(c.typed, audit.file_rank(c.scan.read_meta), first_columns(c))
+    return audit.dataset_fingerprint(c.typed, c.scan.broadcastable(audit.file_rank(c.scan.read_meta)), first_columns(c))
 
 
 def first_columns(c: Consolidation, n: int = 3) -> list[tuple[str, str]]:
@@ -621,6 +621,11 @@ def read_published_columns(spark: SparkSession, path: str, columns=PUBLISHED_ANA
 
 
 def read_published_since(spark: SparkSession, path: str, since: str, columns=PUBLISHED_ANALYSIS_COLUMNS) -> DataFrame:
-    """archivo_origen plus ``columns`` of rows with fecha_despacho on or after ``since``."""
-    df = spark.read.parquet(path)
-    return df.where(F.col("fecha_despacho") >= F.lit(since).cast("date")).select("archivo_origen", *columns)
+    """archivo_origen plus ``columns`` of rows with fecha_despacho on or after ``since``.
+
+    Of a dataset partitioned by month, only the partitions that can hold such rows are read.
+    """
+    df, day = spark.read.parquet(path), F.lit(since).cast("date")
+    if MONTH_COLUMN in df.columns:
+        df = df.where(F.col(MONTH_COLUMN) >= F.trunc(day, "month"))
+    return df.where(F.col("fecha_despacho") >= day).select("archivo_origen", *columns)

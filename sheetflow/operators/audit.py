@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.hashing import NULL_MARK, double_text, fold_hashes, payload, row_hash
 from sheetflow.functions.text import trim_cell
+from sheetflow.operators.ranking import ordinal
+from sheetflow.sinks.storage import materialize
 from sheetflow.sources.workbooks import WorkbookScan
 
 ADDED, REMOVED, CHANGED, UNCHANGED = "added", "removed", "changed", "unchanged"
+#: Files of one set that a task pairs with as many others.
+PAIR_BLOCK = 1_000
 
 
 def header_values(cells: Column, width: Column) -> Column:
@@ -63,19 +67,14 @@ def dataset_fingerprint(typed: DataFrame, file_rank: DataFrame, first_columns: l
     for name, kind in first_columns:
         c = F.col(f"`{name}`")
         parts.append(double_text(c) if kind == "double" else c.cast("string"))
-    joined = typed.join(F.broadcast(file_rank), "archivo_origen")
+    joined = typed.join(file_rank, "archivo_origen")
     return joined.agg(fold_hashes(row_hash(payload(*parts))).alias("hash"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def file_rank(read_meta: DataFrame) -> DataFrame:
-    """archivo_origen, _file_rank: 1-based rank of each read file by byte order of its name.
-
-    One row per file; the window runs over the per-file table only.
-    """
-    return read_meta.select(
-        F.col("archivo").alias("archivo_origen"),
-        F.row_number().over(Window.orderBy("archivo")).cast("long").alias("_file_rank"),
-    )
+    """archivo_origen, _file_rank: 1-based rank of each read file by byte order of its name."""
+    names = read_meta.select(F.col("archivo").alias("archivo_origen"))
+    return ordinal(names, [F.col("archivo_origen")], "_file_rank", kind="long")
 
 
 def latest_runs(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +131,8 @@ def cross_file_duplicates(aligned: DataFrame) -> DataFrame:
     (digest, file); the sorted file set of each digest; the number of digests
     per distinct file set; and only then the pairs of each file set, weighted by
     that number. Pairs are emitted once per distinct file set, not once per
-    shared row.
+    shared row. A join makes them, block by block, so a set of many files is
+    spread over many tasks.
     """
     vals = F.col("vals")
     content = F.concat_ws("\u001f", F.transform(vals, lambda v: F.coalesce(v, F.lit(NULL_MARK))))
@@ -142,18 +142,12 @@ def cross_file_duplicates(aligned: DataFrame) -> DataFrame:
         .distinct()
     )
     sets = per_file.groupBy("_d").agg(F.sort_array(F.collect_list("f")).alias("files")).where(F.size("files") >= 2)
-    weighted = sets.groupBy("files").agg(F.count(F.lit(1)).alias("w"))
-    pairs = weighted.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("files"),
-                    lambda a, i: F.transform(F.slice(F.col("files"), i + 2, F.size("files")), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-                )
-            )
-        ).alias("p"),
-        "w",
-    )
-    return pairs.groupBy(F.col("p.a").alias("archivo_a"), F.col("p.b").alias("archivo_b")).agg(
-        F.sum("w").cast("long").alias("n_shared")
-    )
+    weighted = materialize(sets.groupBy("files").agg(F.count(F.lit(1)).alias("w")).withColumn("set", F.monotonically_increasing_id()))
+    members = weighted.select("set", "w", F.size("files").alias("n"), F.posexplode("files").alias("i", "file"))
+    block, last = F.floor(F.col("i") / PAIR_BLOCK), F.floor((F.col("n") - 1) / PAIR_BLOCK)
+    first = members.select("set", "w", F.col("i").alias("i_a"), F.col("file").alias("archivo_a"), block.alias("block_a"),
+                           F.explode(F.sequence(block, last)).alias("block_b"))
+    second = members.select("set", F.col("i").alias("i_b"), F.col("file").alias("archivo_b"), block.alias("block_b"),
+                            F.explode(F.sequence(F.lit(0).cast("long"), block)).alias("block_a"))
+    pairs = first.join(second, ["set", "block_a", "block_b"]).where(F.col("i_a") < F.col("i_b"))
+    return pairs.groupBy("archivo_a", "archivo_b").agg(F.sum("w").cast("long").alias("n_shared"))

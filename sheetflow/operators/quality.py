@@ -10,12 +10,12 @@ def out_of_period_rows(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """archivo, period_start, period_end, n_rows, n_before, n_after, n_no_date per file with data rows.
 
     ``rows`` carries archivo_origen and fecha_despacho; ``periods`` one row per
-    file (archivo, period_start, period_end), small enough to broadcast.
+    file (archivo, period_start, period_end).
     """
     d = F.col("fecha_despacho")
     bounds = periods.select(F.col("archivo").alias("archivo_origen"), "period_start", "period_end")
     return (
-        rows.join(F.broadcast(bounds), "archivo_origen")
+        rows.join(bounds, "archivo_origen")
         .groupBy("archivo_origen", "period_start", "period_end")
         .agg(
             F.count(F.lit(1)).cast("long").alias("n_rows"),

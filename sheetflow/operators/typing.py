@@ -70,7 +70,8 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
     Values are unpivoted to (column, value text) and counted in two grouped
     stages, so one shuffle serves all columns instead of one distinct
-    aggregation per column. Doubles compare by value: -0.0 and 0.0 are one value.
+    aggregation per column. Doubles compare by value: -0.0 and 0.0 are one value. Long texts
+    are shuffled as digests.
     """
     parts = []
     for f in frame.schema.fields:
@@ -79,6 +80,8 @@ def column_profile(frame: DataFrame) -> DataFrame:
             text = F.when(c == F.lit(0.0), F.lit("0.0")).otherwise(c.cast("string"))
         else:
             text = c.cast("string")
+            # A digest with its mark is longer than any text that stands for itself.
+            text = F.when(F.length(text) > 64, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(text)
         parts.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("v")))
     per_value = (
         frame.select(F.explode(F.array(*parts)).alias("p"))

@@ -60,6 +60,20 @@ def column_roles(roles: DataFrame) -> dict[str, str]:
     return {r["column_name"]: r["role"] for r in roles.select("column_name", "role").collect()}
 
 
+def with_added_columns(frame: DataFrame, added: tuple[tuple[str, str], ...]) -> DataFrame:
+    """``frame`` and a column for each (name, SQL expression), but those whose source ``frame`` lacks."""
+    for name, rule in added:
+        if name.lower() in map(str.lower, frame.columns):
+            raise SchemaConflictError(f"the dataset already has a column {name!r}")
+        try:
+            frame = frame.withColumn(name, F.expr(rule))
+        except AnalysisException as e:
+            if not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+                raise
+            log.warning("added column %r left out, since its source is absent: %s", name, rule)
+    return frame
+
+
 class Consolidation:
     """Builds the consolidated table of one run and the per-row views derived from it."""
 
@@ -232,19 +246,6 @@ class Consolidation:
                 log.warning("no workbook has the column %r; left out: %s", source, ", ".join(derived))
         return out + ["codigo_iglobal"] * (self.article is not None)
 
-    def _with_added_columns(self, frame: DataFrame) -> DataFrame:
-        """``frame`` and the columns of ``RunConfig.added_columns``, but those whose source no file has."""
-        for name, rule in self.cfg.added_columns:
-            if name.lower() in map(str.lower, frame.columns):
-                raise SchemaConflictError(f"the dataset already has a column {name!r}")
-            try:
-                frame = frame.withColumn(name, F.expr(rule))
-            except AnalysisException as e:
-                if not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
-                    raise
-                log.warning("added column %r left out, since its source is absent: %s", name, rule)
-        return frame
-
     @cached_property
     def typed(self) -> DataFrame:
         """The consolidated, typed and mapped table with ``_row`` kept for ordering and audit.
@@ -257,7 +258,7 @@ class Consolidation:
         frame = frame.withColumns({s.published: self.typed_value(s) for s in self.input_specs if s.role != "text"})
         headers = {s.published: {"header": s.name} for s in self.specs}
         columns = [F.col(f"`{c}`").alias(c, metadata=headers.get(c, {})) for c in self._standard_columns()]
-        return self._with_added_columns(frame.select(*columns, "_row"))
+        return with_added_columns(frame.select(*columns, "_row"), self.cfg.added_columns)
 
     def published(self) -> DataFrame:
         """The consolidated table exactly as published (no ``_row``)."""

@@ -32,6 +32,8 @@ from sheetflow.sinks import storage
 log = logging.getLogger(__name__)
 
 MONTH_COLUMN = "despacho_mes"
+#: Failed and skipped files that a run names in its log; the status report lists all of them.
+LOGGED_FILES = 100
 AUDIT_SCHEMA = "archivo string, hash string, registros bigint"
 
 
@@ -122,7 +124,7 @@ def publish(
     cons.scan.require_read()
     status = {r["status"]: r["n"] for r in cons.scan.meta.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("files: %s", status)
-    for r in cons.scan.meta.where(F.col("status") != F.lit("read")).select("archivo", "status", "reason").collect():
+    for r in cons.scan.meta.where(F.col("status") != F.lit("read")).select("archivo", "status", "reason").take(LOGGED_FILES):
         log.warning("%s %s: %s", r["status"], r["archivo"], r["reason"])
     stats = mapping.dictionary_collapse_stats(mapping.load_dictionary(cons.inputs.article_dictionary)).first()
     mapping.warn_collapsed(stats)
@@ -133,14 +135,15 @@ def publish(
     if by_month:
         frame = frame.withColumn(MONTH_COLUMN, F.trunc(F.col("fecha_despacho"), "month").cast("date"))
     out_cols = [c for c in frame.columns if c != "_row"]
-    ranked = frame.join(F.broadcast(file_rank(cons.scan.read_meta)), "archivo_origen")
+    ranked = frame.join(cons.scan.broadcastable(file_rank(cons.scan.read_meta)), "archivo_origen")
     if single_file:
-        # One file means one writing task; the sort itself is a distributed range sort.
-        ranked = ranked.orderBy("archivo_origen", "_row").coalesce(1)
+        # One file means one writing task. All tasks sort first, so that this one only copies.
+        ranked = storage.materialize(ranked.orderBy("archivo_origen", "_row")).coalesce(1)
     observed, obs = _observations(cons, ranked)
     to_write = observed.select(*out_cols)
     if by_month:
-        to_write = to_write.sortWithinPartitions(MONTH_COLUMN)
+        # Months are brought together in partitions of even size: a large one is split, small ones share a task.
+        to_write = to_write.hint("rebalance", F.col(MONTH_COLUMN)).sortWithinPartitions(MONTH_COLUMN)
 
     staging = f"{output.rstrip('/')}.staging-{run_id}-{storage.uuid.uuid4().hex[:8]}"
     w = writer(to_write, cfg.writer).mode("errorifexists")

@@ -37,11 +37,12 @@ def size_checked_broadcast(df: DataFrame, n_rows: int, max_rows: int) -> DataFra
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cluster's cores when the input has fewer splits than cores.
+    """Spread a scan's rows round-robin over the cluster's cores when it has fewer splits than cores.
 
     The cell table may arrive as a single large row group, which Spark reads
     as one split; without spreading, all per-row parsing would run in one task.
     Inputs that already have enough splits are returned unchanged (no shuffle).
+    Counting the splits of a scan starts no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -191,7 +192,6 @@ class WorkbookScan:
             .drop("header_raw", "period", "period_text", "period_row")
         )
         n_base = base.persist().count()
-        self._n_files = n_base
         read = base.where(F.col("status") == F.lit(READ)).select("file_path", "header_row", "last_row")
         rn = F.col("row_num")
         present = (
@@ -205,20 +205,19 @@ class WorkbookScan:
             "has_gaps", F.coalesce(F.col("n_present"), F.lit(0)) < F.col("n_rows")
         )
         meta = meta.persist()
-        self._n_gap_files = meta.agg(F.count_if(F.col("has_gaps")).alias("n")).first()["n"]
+        layout_bytes = F.octet_length(F.array_join("names", "")) + 16 * F.size("names")
+        facts = meta.agg(
+            F.count_if(F.col("has_gaps")).alias("gaps"), F.sum(F.coalesce(layout_bytes, F.lit(0)) + 200).alias("bytes")).first()
+        self._n_gap_files, self._n_bytes = facts["gaps"], facts["bytes"] or 0
         base.unpersist()
         for df in self._kept:
             df.unpersist()
         return meta
 
-    @property
-    def n_files(self) -> int:
-        self.meta
-        return self._n_files
-
     def broadcastable(self, df: DataFrame) -> DataFrame:
-        """A per-file table, broadcast when the number of files allows it."""
-        return size_checked_broadcast(df, self.n_files, self.cfg.broadcast_max_rows)
+        """A table of one row per file, broadcast when the layouts of all files are small enough for that."""
+        self.meta
+        return F.broadcast(df) if self._n_bytes <= self.cfg.broadcast_max_bytes else df
 
     @cached_property
     def read_meta(self) -> DataFrame:
@@ -253,20 +252,19 @@ class WorkbookScan:
         back with null ``cells``; trailing blank rows are not data rows.
         """
         side = self.read_meta.select(
-            "file_path", "archivo", "header_row", "last_row", *[c.alias(k) for k, c in meta_columns.items()]
+            "file_path", "archivo", "header_row", "last_row", "has_gaps", *[c.alias(k) for k, c in meta_columns.items()]
         )
         rn = F.col("row_num")
         present = (
-            self.sheet.select("file_path", "row_num", "cells")
+            spread(self.sheet.select("file_path", "row_num", "cells"))
             .join(self.broadcastable(side), "file_path")
             .where((rn > F.col("header_row")) & (rn <= F.col("last_row")))
             .withColumn("_row", (rn - F.col("header_row")).cast("long"))
             .drop("row_num", "header_row", "last_row")
         )
-        present = spread(present)
-        self.meta
+        rows = present.drop("has_gaps")
         if self._n_gap_files == 0:
-            return present
+            return rows
         gaps = self.read_meta.where(F.col("has_gaps"))
         expected = (
             gaps.select(
@@ -276,10 +274,12 @@ class WorkbookScan:
                 *[c.alias(k) for k, c in meta_columns.items()],
             )
         )
-        missing = expected.join(present.select("file_path", "_row"), ["file_path", "_row"], "left_anti").withColumn(
+        # Only files with gaps send the places of their rows through a shuffle.
+        stored = present.where("has_gaps").select("file_path", "_row")
+        missing = expected.join(stored, ["file_path", "_row"], "left_anti").withColumn(
             "cells", F.lit(None).cast(T.ArrayType(T.StringType()))
         )
-        return present.unionByName(missing)
+        return rows.unionByName(missing)
 
     def cells_long(self) -> DataFrame:
         """One row per non-empty data cell: archivo, _row, column_name, value (trimmed text)."""

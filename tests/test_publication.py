@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 
 from sheetflow.config import RunConfig
+from sheetflow.jobs import read_published_since
+from sheetflow.operators import audit
 from sheetflow.operators.audit import audit_manifest, file_fingerprint
+from sheetflow.operators.typing import column_profile
 from sheetflow.plans.consolidate import Consolidation, SchemaConflictError
 from sheetflow.sinks import storage
 from sheetflow.sinks.publish import publish
@@ -67,3 +71,54 @@ def test_added_columns(spark):
     assert (row.doble, row.triple, row.codigo_iglobal, row.extension_17, row.grupo_horas) == (2.0, 3.0, "A1", "SI", "18:00-18:59")
     with pytest.raises(SchemaConflictError):
         Consolidation(tables, RunConfig(added_columns=(("RUT", "1"),))).published()
+
+
+def test_monthly_and_single_file_publications(spark):
+    days = ["03-01-2024", "04-02-2024", "05-02-2024", "no date"]
+    tables = inputs(spark, {f"{name}.xlsx": [HEADER, *[record(i, "x", day)[:5] for i, day in enumerate(days)]] for name in "ba"})
+    root = storage.scratch(spark, "layout-test")
+    publish(Consolidation(tables), f"{root}/months", by_month=True)
+    since = read_published_since(spark, f"{root}/months", "2024-02-05", ("fecha_despacho", "numero_fila"))
+    assert rows(since) == [("a.xlsx", dt.date(2024, 2, 5), 2.0), ("b.xlsx", dt.date(2024, 2, 5), 2.0)]
+    scan = since._jdf.queryExecution().executedPlan().toString()
+    assert "despacho_mes" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert len(storage.list_files(spark, f"{root}/months/despacho_mes=2024-02-01", ".parquet")) == 1
+
+    publish(Consolidation(tables), f"{root}/single", single_file=True)
+    assert len(storage.list_files(spark, f"{root}/single", ".parquet")) == 1
+    got = [(r.archivo_origen, r.numero_fila) for r in spark.read.parquet(f"{root}/single").collect()]
+    assert got == [(f"{name}.xlsx", float(i)) for name in "ab" for i in range(4)]
+
+
+def test_failures_leave_the_old_output(spark, monkeypatch):
+    old, new = inputs(spark, {"a.xlsx": [HEADER, record(1, "x")[:5]]}), inputs(spark, {"a.xlsx": [HEADER, record(2, "x")[:5]]})
+    root = storage.scratch(spark, "failure-test")
+    publish(Consolidation(old), f"{root}/data")
+    rename = storage.rename
+
+    def failing(session, source, target):
+        if ".staging-" in source:
+            raise OSError("store is away")
+        rename(session, source, target)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(storage, "rename", failing)
+        publish(Consolidation(new), f"{root}/data")
+    assert [r.numero_fila for r in spark.read.parquet(f"{root}/data").collect()] == [1.0]
+
+
+def test_shared_rows_of_many_files(spark, monkeypatch):
+    monkeypatch.setattr(audit, "PAIR_BLOCK", 2)
+    contents = {1: "abcde", 2: "abcde", 3: "ae", 4: "b"}
+    held = [(name, [str(c), None]) for c, names in contents.items() for name in names] + [("a", ["1", None]), ("a", [None]), ("b", [None])]
+    got = audit.cross_file_duplicates(spark.createDataFrame(held, "archivo_origen string, vals array<string>"))
+    expected = {(a, b): 2 for a, b in itertools.combinations("abcde", 2)} | {("a", "e"): 3}
+    assert {(r.archivo_a, r.archivo_b): r.n_shared for r in got.collect()} == expected
+
+
+def test_file_ranks_and_profile(spark):
+    ranks = audit.file_rank(spark.createDataFrame([("b",), ("ñ",), ("B",), ("a",)], "archivo string"))
+    assert rows(ranks) == [("B", 1), ("a", 2), ("b", 3), ("ñ", 4)]
+    long = "x" * 5_000
+    values = spark.createDataFrame([(long, 0.0), (long, -0.0), (long + "y", None), (None, 1.5)], "t string, d double")
+    assert rows(column_profile(values)) == [("d", 4, 1, 2), ("t", 4, 1, 2)]
