@@ -27,6 +27,8 @@ from sheetflow.sinks.storage import scratch
 BUCKETS = 4096
 ROUNDS = 24
 CHUNK = 65536
+#: Neighbouring slots of a shard that a task puts in order together.
+RUN = 64
 
 
 def permuted(index: Column, size: Column, *seed: Column) -> Column:
@@ -82,7 +84,7 @@ def _with_offsets(rows: DataFrame) -> DataFrame:
 
 
 def plan_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """One row per slot of the mix: ``shard``, ``source``, ``pass``, ``block`` and ``take``, its words.
+    """One row per slot of the mix: ``shard``, ``slot`` (its place there), ``source``, ``pass``, ``block`` and ``take``, its words.
 
     The blocks of a pass come in permuted order, its short last block at the end, so that the
     words still owed in the last pass end inside one slot.
@@ -101,13 +103,13 @@ def plan_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: in
     chunks = placed.where("slots > 0").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(CHUNK).cast("long"))))
     slots = chunks.repartition("source", "chunk").withColumn(
-        "slot", F.explode(F.sequence("chunk", F.least(F.col("chunk") + CHUNK, F.col("slots")) - 1)))
-    nth, turn = F.pmod("slot", "blocks"), F.floor(F.col("slot") / F.col("blocks"))
+        "nth", F.explode(F.sequence("chunk", F.least(F.col("chunk") + CHUNK, F.col("slots")) - 1)))
+    nth, turn = F.pmod("nth", "blocks"), F.floor(F.col("nth") / F.col("blocks"))
     block = F.when(nth == F.col("blocks") - 1, nth).otherwise(
         permuted(nth, F.col("blocks") - 1, F.lit(seed), F.col("source"), turn))
+    place = permuted(F.col("first") + F.col("nth"), F.col("all_slots"), F.lit(seed))
     return slots.select(
-        F.floor(permuted(F.col("first") + F.col("slot"), F.col("all_slots"), F.lit(seed)) / shard_blocks).alias("shard"),
-        "source", turn.alias("pass"), block.alias("block"),
+        F.floor(place / shard_blocks).alias("shard"), F.pmod(place, F.lit(shard_blocks)).alias("slot"), "source", turn.alias("pass"), block.alias("block"),
         F.least(F.col("owed") - turn * F.col("source_size") - nth * block_words, F.lit(block_words)).alias("take"))
 
 
@@ -119,8 +121,8 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     Return one row per document: ``doc`` (a struct of its columns; without the text unless
     ``keep_text``), ``size`` in words, its source's ``source_size`` and ``target``, ``taken``
     (the words the mix takes from it, repeats counted), ``copies`` (full passes over it),
-    ``pieces`` (the word ranges that the last, partial pass takes) and ``slots``, the number
-    of slots that hold words of it. The documents' sizes are counted once and written to the
+    ``ranges`` (the word ranges taken in each pass, with the ``shard`` and ``slot`` they lie in)
+    and ``slots``, the number of slots that hold words of it. The documents' sizes are counted once and written to the
     checkpoint folder with a row number, which keeps repeated rows apart.
     """
     spark = docs.sparkSession
@@ -140,33 +142,42 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     high = F.least(end, F.col("p.block") * block_words + F.col("take"))
     joined = parts.alias("p").join(
         slots.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block"))
-    ).select("row", "pass", (low - begin).alias("from"), (high - begin).alias("to")).where(F.col("from") < F.col("to"))
+    ).select("row", "pass", (low - begin).alias("from"), (high - begin).alias("to"), "shard", "slot").where(F.col("from") < F.col("to"))
     taken = joined.groupBy("row").agg(
         F.sum(F.col("to") - F.col("from")).alias("taken"), F.count(F.lit(1)).alias("slots"),
-        F.sort_array(F.collect_list(F.struct("pass", "from", "to"))).alias("ranges"))
+        F.sort_array(F.collect_list(F.struct("pass", "from", "to", "shard", "slot"))).alias("ranges"))
     full = F.floor(F.round("target") / F.col("source_size"))
     return (
         written.alias("d").join(taken, "row", "left")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
         .select("doc", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
                 F.when(F.col("size") > 0, full).otherwise(0).cast("int").alias("copies"),
-                F.filter("ranges", lambda r: r["pass"] >= full).alias("pieces"),
-                F.coalesce("slots", F.lit(0)).alias("slots"))
+                "ranges", F.coalesce("slots", F.lit(0)).alias("slots"))
     )
 
 
-def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The documents of the mix: whole copies, and pieces where a pass takes only part of a text.
+def mixed_blocks(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The texts of the mix where they were dealt: ``shard``, ``slot`` and ``doc``, a struct of the document's columns.
 
-    Columns keep their names; a document taken several times appears several times. A piece
-    holds its words with the white space between them.
+    A document taken several times appears several times, each copy in the slot that its first
+    word was dealt to. Where a pass takes only part of a text, ``doc`` holds the words of that
+    piece with the white space between them. Each task holds runs of slots in their order.
     """
     chosen = mix(docs, text=text, keep_text=True, **options)
     whole = F.col(f"doc.{text}")
     tokens = F.regexp_extract_all(whole, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    pieces = F.transform("pieces", lambda r: F.when(r["to"] - r["from"] == F.col("size"), whole).otherwise(
-        F.array_join(F.slice(tokens, (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")), "")))
-    copies = F.array_repeat(whole, F.col("copies"))
-    texts = chosen.where("taken > 0").select("doc", F.explode(F.concat(copies, pieces)).alias("mixed"))
-    return texts.select(*[
-        F.col("mixed").alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in docs.columns])
+    begun = F.filter("ranges", lambda r: (r["pass"] >= F.col("copies")) | (r["from"] == 0))
+    words = F.col("r.to") - F.col("r.from")
+    taken = F.when((F.col("r.pass") < F.col("copies")) | (words == F.col("size")), whole).otherwise(
+        F.array_join(F.slice(tokens, (F.col("r.from") + 1).cast("int"), words.cast("int")), ""))
+    fields = [taken.alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in docs.columns]
+    return (
+        chosen.where("taken > 0").select("doc", "size", "copies", F.explode(begun).alias("r"))
+        .select("r.shard", "r.slot", F.struct(*fields).alias("doc"))
+        .repartition("shard", F.floor(F.col("slot") / RUN)).sortWithinPartitions("shard", "slot")
+    )
+
+
+def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents of ``mixed_blocks`` in their order there, with the columns of ``docs``."""
+    return mixed_blocks(docs, text, **options).select(*[F.col("doc").getField(c).alias(c) for c in docs.columns])
