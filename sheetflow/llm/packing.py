@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 SHARD_BYTES = 8 << 20
 CACHED_WORDS = 1_000_000
 K1, B = 1.2, 0.75
-#: Tokens found in a larger share of a shard's documents are stop words: they don't tell documents apart.
-STOP_SHARE = 0.05
+#: Tokens found in a larger share of a shard's documents have their scores in a dense table, which is faster to add up.
+DENSE_SHARE = 0.05
 
 
 #: Runs that many word tokenizers split plain lower-case words into.
@@ -106,7 +106,10 @@ class TextEncoder:
 
 
 class LexicalIndex:
-    """Inverted index over token ids with BM25 weights."""
+    """Inverted index over token ids with BM25 weights.
+
+    Frequent tokens stay in: they weigh little, but may be all that the documents of a large group share.
+    """
 
     def __init__(self, documents: list[np.ndarray]):
         counts = [np.unique(d, return_counts=True) for d in documents]
@@ -116,20 +119,25 @@ class LexicalIndex:
         length = np.array([len(d) for d in documents], dtype=np.float32)
         found_in = np.bincount(terms)
         weight = np.log1p((len(documents) - found_in + 0.5) / (found_in + 0.5)).astype(np.float32)
-        rare = found_in <= max(STOP_SHARE * len(documents), 2)
-        useful = rare[terms]
-        terms, frequency, owner = terms[useful], frequency[useful], owner[useful]
         damped = frequency + K1 * (1 - B + B * length[owner] / length.mean())
+        score = weight[terms] * frequency * (K1 + 1) / damped
+        frequent = found_in > DENSE_SHARE * len(documents)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.dense = np.zeros((frequent.sum(), len(documents)), dtype=np.float32)
+        rows, listed = self.row[terms], ~frequent[terms]
+        self.dense[rows[~listed], owner[~listed]] = score[~listed]
+        terms, owner, score = terms[listed], owner[listed], score[listed]
         order = np.argsort(terms, kind="stable")
-        self.owner = owner[order]
-        self.score = (weight[terms] * frequency * (K1 + 1) / damped)[order]
+        self.owner, self.score = owner[order], score[order]
         self.first = np.searchsorted(terms[order], np.arange(len(found_in) + 1))
-        self.terms, self.size = [t[rare[t]] for t, _ in counts], len(documents)
+        self.terms = [t for t, _ in counts]
 
     def scores(self, document: int) -> np.ndarray:
         """BM25 score of every document for the distinct terms of one of them."""
-        total = np.zeros(self.size, dtype=np.float32)
         terms = self.terms[document]
+        rows = self.row[terms]
+        total = self.dense[rows[rows >= 0]].sum(axis=0)
+        terms = terms[rows < 0]
         for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True):
             total[self.owner[a:b]] += self.score[a:b]
         return total
