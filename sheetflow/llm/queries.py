@@ -1,7 +1,7 @@
 """Runnable queries of the text operators: each takes a SparkSession and a folder of tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id, embedding) and
-``conversations`` (conv_id, turn, role, text). Every query covers its whole table.
+The tables are ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id, embedding, label), ``pages``
+(page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Every query covers its whole table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import chat, language, mixing, near_duplicates, packing, pii, quality, sharding, token_counts, topk
+from sheetflow.llm import (
+    chat, hard_negatives, language, main_text, mixing, near_duplicates, packing, pii, quality, sharding, source_divergence, token_counts, topk)
 from sheetflow.sources.tables import read_table
 
 #: Files that the queries take from the tokenizer folder.
@@ -109,3 +110,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.predict(docs.select("doc_id", "text"), model)
     return found.select("doc.doc_id", "language", "score").select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the five positives of every hundredth vector."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's vocabulary departs from that of its language's other sources, and the terms it favours."""
+    return source_divergence.compare_sources(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
