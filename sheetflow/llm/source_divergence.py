@@ -15,17 +15,21 @@ with a count of zero. Texts of any length are read whole. An empty table gives a
 
 from __future__ import annotations
 
-import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetflow.sinks.storage import materialize
 
-#: Everything in ASCII but letters ends a term.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What each byte of a UTF-8 text counts as: ASCII letters in lower case, the rest of ASCII as white space between terms.
+TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+#: Counts that a task gathers before it passes them on.
+HELD_COUNTS = 500_000
 #: Groups of a tile, and counts that a block of terms holds at most.
 TILE_GROUPS, BLOCK_COUNTS = 256, 2**20
 #: Groups and terms of a quadtree's leaf.
@@ -33,10 +37,29 @@ LEAF_GROUPS, LEAF_TERMS = 16, 256
 TOP_TERMS = 200
 
 
-def terms(text: Column) -> Column:
-    """The terms of ``text``, with ASCII letters in lower case."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lower, BETWEEN_TERMS), "")
+def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each group's terms, summed over as many texts as are held at a time."""
+    counts: defaultdict[tuple, Counter] = defaultdict(Counter)
+    documents: defaultdict[tuple, Counter] = defaultdict(Counter)
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        for group, found in counts.items():
+            terms = pa.array(list(found), pa.binary()).cast(pa.string())
+            lang, source = (pa.array([name] * len(found), pa.string()) for name in group)
+            held = [documents[group][t] for t in found]
+            yield pa.record_batch([lang, source, terms, pa.array(list(found.values()), pa.int64()), pa.array(held, pa.int64())],
+                                  ["lang", "source", "term", "count", "documents"])
+        counts.clear()
+        documents.clear()
+
+    for batch in batches:
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text")), strict=True):
+            terms = text.encode().translate(TERM_BYTES).split()
+            counts[lang, source].update(terms)
+            documents[lang, source].update(set(terms))
+        if sum(map(len, counts.values())) > HELD_COUNTS:
+            yield from summed()
+    yield from summed()
 
 
 def share(count: Column) -> Column:
@@ -47,12 +70,9 @@ def share(count: Column) -> Column:
 
 def term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
     """``lang``, ``source``, ``term``, ``count`` and ``lang_count`` of the terms in ``least_documents`` of a language or more."""
-    found = docs.select("lang", "source", terms(F.col("text")).alias("terms"))
-    # Each term appears once for every occurrence and once more for the document itself.
-    marked = F.concat(F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(0).alias("document"))),
-                      F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("document"))))
-    counts = found.select("lang", "source", F.inline(marked)).groupBy("lang", "source", "term").agg(
-        F.count_if(F.col("document") == 0).alias("count"), F.sum("document").alias("documents"))
+    counts = docs.select("lang", "source", "text").mapInArrow(
+        count_texts, "lang string, source string, term string, count long, documents long").groupBy("lang", "source", "term").agg(
+        F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     everywhere = Window.partitionBy("lang", "term")
     return counts.withColumn("in_documents", F.sum("documents").over(everywhere)).withColumn(
         "lang_count", F.sum("count").over(everywhere)).where(F.col("in_documents") >= least_documents).drop("documents", "in_documents")
