@@ -27,3 +27,16 @@ def fold_hashes(h: Column) -> Column:
 def double_text(c: Column) -> Column:
     """A double as text with exactly six fraction digits (1.0 as '1.000000'); from 1e32 on, as Spark prints it."""
     return F.coalesce(c.try_cast("decimal(38,6)").cast("string"), c.cast("string"))
+
+
+def content_digest(values: list[tuple[Column, str]]) -> Column:
+    """SHA-256 of typed values, given as (column, type name); null when every value is null.
+
+    Each value is written with its length, so no text can pass for two.
+    """
+    if not values:
+        return F.lit(None).cast("binary")
+    # Adding zero turns -0.0, which equals 0.0, into it.
+    texts = [(c + F.lit(0.0) if kind == "double" else c).cast("string") for c, kind in values]
+    marked = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.when(F.coalesce(*texts).isNotNull(), F.unhex(F.sha2(F.concat(*marked), 256)))

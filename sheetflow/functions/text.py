@@ -44,6 +44,11 @@ def patient_id(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"[.\- ]", ""))
 
 
+def patient_key(c: Column) -> Column:
+    """A RUT without '.', '-' and Unicode white space, in upper case; null when nothing is left."""
+    return F.nullif(F.upper(F.regexp_replace(c, r"(?U)[.\-\s]", "")), F.lit(""))
+
+
 def is_blank_row(cells: Column) -> Column:
     """True when no cell of the row holds text after trimming spaces and tabs.
 

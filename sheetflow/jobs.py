@@ -19,12 +19,14 @@ from sheetflow.functions.numbers import coerce_numeric as coerce_number
 from sheetflow.functions.text import normalize_key, patient_id, squish
 from sheetflow.functions.times import normalize_time
 from sheetflow.functions.weekday import iso_weekday as weekday_number, weekday_name
-from sheetflow.operators import audit, mapping, quality, reports, schema, typing
+from sheetflow.operators import audit, forecast, mapping, patients, quality, reports, schema, typing
+from sheetflow.operators.candidates import dictionary_candidates
 from sheetflow.operators.ranking import ordinal
 from sheetflow.operators.variants import article_variant_clusters as variant_clusters
 from sheetflow.operators.suggest import suggest_codes
 from sheetflow.plans.consolidate import Consolidation
-from sheetflow.sinks import storage
+from sheetflow.sinks import quarantine, storage
+from sheetflow.sinks.distinct import dispensing_digest, publish_distinct
 from sheetflow.sinks.publish import MONTH_COLUMN, PublishResult, publish, read_audit_csv, row_balance
 from sheetflow.sources.tables import load_inputs
 from sheetflow.sources.workbooks import require_workbooks
@@ -185,6 +187,12 @@ def suggest_codes_for_unmapped(spark: SparkSession, tables_dir: str) -> DataFram
     return suggest_codes(c.mapped().select("articulo_norm", "codigo_iglobal"))
 
 
+def dictionary_candidates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per suggested code, the unmapped article keys and dispensing rows it would cover."""
+    c = consolidation(spark, tables_dir)
+    return dictionary_candidates(c.mapped().select("articulo_norm", "codigo_iglobal"), c.dictionary)
+
+
 # ---- typing -----------------------------------------------------------------------------------
 
 def _role_columns(c: Consolidation, role: str) -> list[tuple[str, str]]:
@@ -371,6 +379,23 @@ def monthly_article_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_article_quantity(m)
 
 
+def forecast_article_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next month's quantity per branch and standard code, with the rule used and its past error.
+
+    Copies of a dispensing count once; a unit after a quantity is passed over.
+    """
+    c = consolidation(spark, tables_dir)
+    branch = F.nullif(normalize_key(c.text(c.cfg.branch_column)), F.lit(""))
+    quantity = coerce_number(F.regexp_replace(c.text(c.cfg.quantity_column).cast("string"), r"(?U)\s*\p{L}+\.?\s*$", ""))
+    once = c.typed.select(
+        dispensing_digest(c).alias("digest"), branch.alias("sucursal"), "codigo_iglobal", quantity.alias("cantidad"),
+        F.trunc(c.text(c.cfg.date_column), "month").alias("mes")).dropDuplicates(["digest"])
+    demand = once.where("sucursal is not null and codigo_iglobal is not null and mes is not null and cantidad > 0")
+    periods = c.scan.read_meta.select(F.col("archivo").alias("archivo_origen"), "period_start", "period_end")
+    files = c.typed.select("archivo_origen", branch.alias("sucursal")).distinct().join(periods, "archivo_origen")
+    return forecast.forecast_demand(forecast.monthly_series(demand, forecast.covered_months(files)))
+
+
 def prescription_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items, articles, quantity and files per prescription number."""
     c = consolidation(spark, tables_dir)
@@ -428,6 +453,35 @@ def approx_top_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("articulo_norm", F.col("n_rows_est").cast("long"))
 
 
+# ---- patients -----------------------------------------------------------------------------------
+
+def patient_repeat_dispenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients who got an article again before the next date of an earlier dispensing, across files and branches."""
+    return patients.repeat_dispenses(patients.dispensings(consolidation(spark, tables_dir)))
+
+
+def overdue_refills(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Patients who haven't come back for an article by its next date.
+
+    ``as_of`` defaults to the day on which the latest workbook was changed.
+    """
+    c = consolidation(spark, tables_dir)
+    day = as_of or c.scan.read_meta.select(F.max("modified_at").cast("date")).first()[0]
+    return patients.overdue_refills(patients.dispensings(c), F.lit(day).cast("date"))
+
+
+def lot_recall_trace(spark: SparkSession, tables_dir: str, lots: list[str] | None = None) -> DataFrame:
+    """The patients who received each recalled lot (by default every lot), with dates and branches.
+
+    Dispensings without a lot can't be traced. They are counted per article in a table whose path is logged.
+    """
+    rows = patients.lot_rows(consolidation(spark, tables_dir))
+    report = f"{storage.scratch(spark, 'recall')}/untraceable"
+    patients.untraceable_dispenses(rows).write.parquet(report)
+    log.warning("dispensings without a lot, per article: %s", report)
+    return patients.lot_recall_trace(rows, lots)
+
+
 # ---- data quality and audit -------------------------------------------------------------------
 
 def out_of_period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -536,6 +590,18 @@ def publish_with_added_columns(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(res.output)
 
 
+def publish_distinct_dispensings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every dispensing once, however often exports repeat it; returns the published rows."""
+    res = publish_distinct(consolidation(spark, tables_dir), f"{storage.scratch(spark, 'distinct')}/dataset")
+    return spark.read.parquet(res.output)
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish sound and faulty rows apart; returns archivo_origen, _row, motivo for every fault."""
+    res = quarantine.publish_with_quarantine(consolidation(spark, tables_dir), f"{storage.scratch(spark, 'checked')}/dataset")
+    return quarantine.reasons_by_row(spark.read.parquet(f"{res.output}/{quarantine.QUARANTINED}"))
+
+
 def publish_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish as exactly one Parquet file ordered by source file and row; returns its rows."""
     _, res = publish_to_scratch(spark, tables_dir, single_file=True)
