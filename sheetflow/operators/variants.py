@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 from sheetflow.sinks.storage import materialize
 
+#: Tasks that share the vertices of one label.
+SALTS = 16
+
+
 def deletion_signatures(keys: DataFrame, key: str = "k") -> DataFrame:
     """k, sig, pos: every key with the character at 1-based ``pos`` removed, plus (k, k, 0)."""
     k = F.col("_key")
@@ -83,9 +87,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         offered = edges.join(labels, edges["a"] == labels["k"]).select(F.col("b").alias("k"), "label")
         spread = labels.unionByName(offered).groupBy("k").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("k").alias("_p"), F.col("label").alias("_pl"))
+        # Only labels that have a smaller label of their own are looked up. A large component shares one label, so
+        # its vertices are salted.
+        moved = spread.select("label").distinct().join(parent, F.col("label") == F.col("_p")).where("_pl < _p").select(
+            F.col("_p"), "_pl", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_s"))
+        salted = spread.withColumn("_salt", F.pmod(F.hash("k"), F.lit(SALTS)))
         jumped = (
-            spread.join(parent, F.col("label") == F.col("_p"), "left")
-            .select("k", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
+            salted.join(moved, (F.col("label") == F.col("_p")) & (F.col("_salt") == F.col("_s")), "left")
+            .select("k", F.coalesce("_pl", "label").alias("label"))
         )
         new = materialize(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "k").where(F.col("label") != F.col("old")).count()
