@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 8 << 20
-CACHED_WORDS = 1_000_000
+#: Texts encoded together, and words whose ids a worker remembers; both bound what it holds beside its shard.
+TOGETHER_BYTES = 1 << 20
+CACHED_WORDS = 500_000
 K1, B = 1.2, 0.75
 #: Tokens found in a larger share of a shard's documents have their scores in a dense table, which is faster to add up.
 DENSE_SHARE = 0.05
@@ -90,8 +92,14 @@ class TextEncoder:
                 found[at] = known[words[at]] = ids
         return found
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text; a null text has none."""
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // TOGETHER_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for a, b in itertools.pairwise([*starts, len(texts)]):
+            yield from self._encode_part(texts.slice(a, b - a))
+
+    def _encode_part(self, texts: pa.Array) -> list[np.ndarray]:
         lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         offsets, coded = lists.offsets.to_numpy(), lists.values.dictionary_encode()
         pieces = self._pieces(coded.dictionary.to_pylist())
