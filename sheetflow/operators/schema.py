@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,8 @@ from sheetflow.sources.workbooks import WorkbookScan
 log = logging.getLogger(__name__)
 
 LINEAGE_COLUMN = "archivo_origen"
+#: Standard name of a header that holds neither letters nor digits.
+UNNAMED = "columna"
 
 
 def consolidated_columns(scan: WorkbookScan) -> DataFrame:
@@ -52,15 +55,22 @@ def _snake(c):
     return F.regexp_replace(s, r"^_+|_+$", "")
 
 
-def _dedupe_names(df: DataFrame, col: str, passes: int = 3) -> DataFrame:
-    """Suffix later repeats of a name with '_2', '_3', ... in position order.
+def _dedupe_names(df: DataFrame, col: str) -> DataFrame:
+    """Suffix later repeats of a name with '_2', '_3', ... in position order, until every name is unique.
 
-    A suffixed name can meet a column that already has it, so the names are gone through again.
+    A suffixed name can meet a column that already has it, so the names are gone through again. The lineage column keeps its
+    name whatever the headers say, and a header without letters or digits gets a name too. Names are as few as
+    the distinct headers of all files.
     """
-    for _ in range(passes):
-        n = F.row_number().over(Window.partitionBy(col).orderBy("position"))
-        df = df.withColumn(col, F.when(n > 1, F.concat(F.col(col), F.lit("_"), n.cast("string"))).otherwise(F.col(col)))
-    return df
+    rows = sorted(df.collect(), key=lambda r: (r["column_name"] != LINEAGE_COLUMN, r["position"]))
+    names = [r[col] or UNNAMED for r in rows]
+    while len(set(names)) < len(names):
+        seen: Counter = Counter()
+        for i, name in enumerate(names):
+            seen[name] += 1
+            if seen[name] > 1:
+                names[i] = f"{name}_{seen[name]}"
+    return df.sparkSession.createDataFrame([tuple((r.asDict() | {col: name}).values()) for r, name in zip(rows, names, strict=True)], df.schema)
 
 
 def standardize_names(columns: DataFrame, fold: bool = False, both: bool = False) -> DataFrame:

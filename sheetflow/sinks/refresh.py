@@ -113,8 +113,12 @@ def remap_codes(
         raise ValueError(f"published dataset has no article column {article_column!r}")
     columns = old.columns if "codigo_iglobal" in old.columns else [*old.columns, "codigo_iglobal"]
     dictionary = mapping.dedup_dictionary(mapping.load_dictionary(dictionary_raw))
-    keyed = old.drop("codigo_iglobal").withColumn("articulo_norm", normalize_key(F.col(f"`{article_column}`")))
-    remapped = mapping.attach_codes(keyed, dictionary, cfg.broadcast_max_rows).select(*[F.col(f"`{c}`") for c in columns])
+    # A published column may have the key's name; it is set aside and comes back as it was.
+    own = {"articulo_norm": "_own_articulo_norm"}
+    keyed = old.drop("codigo_iglobal").withColumnsRenamed(own).withColumn(
+        "articulo_norm", normalize_key(F.col(f"`{own.get(article_column, article_column)}`")))
+    remapped = mapping.attach_codes(keyed, dictionary, cfg.broadcast_max_rows).select(
+        *[F.col(f"`{own.get(c, c)}`").alias(c, metadata=old.schema[c].metadata if c in old.columns else {}) for c in columns])
     n_old = old.count()
     write_verified(remapped, published, cfg.writer, n_old, run_id)
     coverage = mapping.mapping_coverage(spark.read.parquet(published).select("codigo_iglobal"))
