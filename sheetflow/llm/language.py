@@ -5,13 +5,13 @@ letter trigrams then score the word for each of them. Viterbi decoding over the
 penalty for each switch, labels every word, so a text falls into spans of one language. The
 language that holds most letters is the text's language.
 
-The model is fitted on labelled texts: at most about ``sample`` of them, picked by hash, which
-bounds the training work. It has a fixed number of weights per language and is broadcast.
+The model is fitted on labelled texts: at most about ``sample`` of each language, picked by hash, which
+bounds the training work and leaves no rare language out. It has a fixed number of weights per language and is broadcast.
 Predicting needs no shuffle and reads whole texts.
 
 Null texts and texts without letters are ``und`` with score 0. Texts in a script that no
 learned language uses get the language that the other words suggest, or else the first one. Repeated rows are
-labelled alike; an empty table gives an empty result. At least one labelled text is needed.
+labelled alike; an empty table gives an empty result. Without any labelled text every text is ``und``.
 """
 
 from __future__ import annotations
@@ -58,12 +58,15 @@ def script_of(word: str) -> str | None:
     return None
 
 
-def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 10_000) -> LanguageModel:
-    """Fit a model on about ``sample`` of the rows, or on all if there are fewer. Equal texts count once."""
-    share = min(1.0, sample / max(labelled.count(), 1))
+def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 2_500) -> LanguageModel:
+    """Fit a model on about ``sample`` rows of each language, or on all if there are fewer. Equal texts count once."""
+    rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text"))
+    # One row a language, of which the model holds far more.
+    shares = F.broadcast(rows.groupBy("language").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share")))
     # Copies of a text are picked together, so without this a frequent text could bring any number of rows.
-    picked = labelled.where(F.pmod(F.xxhash64(text), F.lit(2**40)) < share * 2**40).select(language, text).distinct()
-    counted = picked.select(F.col(language).alias("language"), F.explode(words(F.lower(text))).alias("word")).groupBy(
+    picked = rows.join(shares, "language").where(
+        F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.col("share") * 2**40).select("language", "text").distinct()
+    counted = picked.select("language", F.explode(words(F.lower("text"))).alias("word")).groupBy(
         "language", "word").agg(F.count(F.lit(1)).alias("n"))
     padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
     grams = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.pmod(
@@ -74,7 +77,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
     letters = counted.withColumn("first", first).where("first <> ''").groupBy("language", "first").agg(
         F.sum("n").alias("n")).toPandas()
     if found.empty:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.zeros((0, BUCKETS), dtype=np.float32), {})
     languages = sorted(found["language"].unique())
     place = {name: i for i, name in enumerate(languages)}
     counts = np.zeros((len(languages), BUCKETS))
@@ -154,6 +157,9 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
     kind = "language string, score double" + ", spans array<struct<first_word:int,end_word:int,language:string>>" * spans
 
     def label(texts: pa.Array, held: LanguageModel) -> pd.DataFrame:
+        if not held.languages:
+            unknown = pd.DataFrame({"language": [UNDETERMINED] * len(texts), "score": 0.0})
+            return unknown.assign(spans=[[] for _ in range(len(texts))]) if spans else unknown
         lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
         coded, offsets = lists.values.dictionary_encode(), lists.offsets.to_numpy().astype(np.int64)
         table, letters = read_words(held, coded.dictionary.to_pylist())

@@ -44,7 +44,8 @@ PROBE = "ab12.-c#"
 class TextEncoder:
     """Token ids of texts, as unsigned 32-bit numbers, encoding each distinct word once.
 
-    Holds for tokenizers that lower-case texts, drop white space and never join pieces across it.
+    Holds for tokenizers that lower-case texts, drop white space and never join pieces across it. Texts
+    that hold one of the tokenizer's control strings are encoded whole, since these match across words and by case.
     ``held`` has the tokenizer's ``definition`` and gets the tokenizer and the words met so far; a
     broadcast dictionary lives as long as its Python worker, and so do they.
     """
@@ -56,7 +57,8 @@ class TextEncoder:
             from tokenizers import Tokenizer
 
             held["tokenizer"], held["words"], held["parts"] = Tokenizer.from_str(held["definition"]), {}, {}
-            held["tokenizer"].encode_special_tokens = True
+            controls = [re.escape(t.content) for t in held["tokenizer"].get_added_tokens_decoder().values()]
+            held["controls"] = "|".join(controls)
             held["model"] = held["tokenizer"].model
             held["plain"] = self._from_parts(PROBE) == self._whole([PROBE])[0]
 
@@ -110,7 +112,12 @@ class TextEncoder:
         ends = np.concatenate([[0], np.cumsum(each)])
         begins = (np.cumsum(sizes) - sizes)[codes]
         ids = table[np.repeat(begins - ends[:-1], each) + np.arange(ends[-1])]
-        return [ids[a:b] for a, b in itertools.pairwise(ends[offsets].tolist())]
+        found = [ids[a:b] for a, b in itertools.pairwise(ends[offsets].tolist())]
+        if self.held["controls"]:
+            special = pc.fill_null(pc.match_substring_regex(texts, self.held["controls"], ignore_case=True), False)
+            for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+                found[i] = np.frombuffer(self._whole([texts[i].as_py()])[0], dtype="<u4")
+        return found
 
 
 class LexicalIndex:

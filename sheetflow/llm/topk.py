@@ -15,7 +15,7 @@ query go on to the final ranking.
 Vectors that are null or hold null or non-finite components take no part. Vectors are compared
 with others of the same length only. Scaled components are held within 2**26 either way,
 so that every score fits a long. Repeated rows are candidates of their own; a query's
-own id never is one. Ties go to the smaller id. An empty table gives an empty result.
+own id never is one. A query id that several rows hold is asked once, with the smallest of its vectors. Ties go to the smaller id. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -157,7 +157,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id: str =
 
     Return ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    rows, asked = quantised(vectors, id, vector, scale), quantised(queries, id, vector, scale)
+    rows = quantised(vectors, id, vector, scale)
+    asked = quantised(queries, id, vector, scale).groupBy("id").agg(F.min(F.struct("cells", "size")).alias("one")).select("id", "one.*")
     blocks = rows.count() // BLOCK_ROWS + 1
     groups = asked.count() // GROUP_QUERIES + 1
     # Every group of queries goes to every block: that is the search itself, in pieces of bounded size.
