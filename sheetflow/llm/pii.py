@@ -8,12 +8,14 @@ social security numbers are reported when checksum and context lift their score
 
 Everything is a per-row expression: one scan, no shuffle, no Python on the executors.
 
-Null and empty texts hold no spans. Repeated rows give repeated results. Offsets count code
+Null and empty texts hold no spans. The time a very long text takes grows with its length and
+its matches, not with their square. Repeated rows give repeated results. Offsets count code
 points from 0, ends exclusive. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +99,10 @@ class Detector:
 
 
 CONTEXT = 40
+#: Elements of an array that are reduced together, and characters of a text that are cut out together.
+BLOCK, PAGE = 128, 256
+#: A place behind the end of every text.
+NEVER = 2**31 - 1
 
 #: In the order that breaks ties between spans with the same start.
 DETECTORS = (
@@ -111,24 +117,71 @@ DETECTORS = (
 )
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body's own lambdas refer to it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, first: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """The values reduced up to each place of an array: ``first``, then one element more each time.
+
+    ``merge`` is associative and ``first`` changes nothing. Blocks are reduced apart and then
+    shifted, so a long array is never copied for each of its elements.
+    """
+    def scan(items: Column) -> Column:
+        return F.aggregate(items, F.array(first), lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        return bound(scan(F.transform(blocks, lambda b: F.element_at(b, -1))), lambda before: F.concat(
+            F.array(first), F.flatten(F.transform(blocks, lambda b, i: F.transform(
+                F.slice(b, 2, F.size(b) - 1), lambda x: merge(F.get(before, i), x))))))
+
+    return bound(values, lambda v: bound(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(BLOCK)), lambda at: scan(F.slice(v, at, F.lit(BLOCK)))), joined))
+
+
+def pages(text: Column) -> Column:
+    """``text`` in pieces of ``PAGE`` characters, for ``cut``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+
+def cut(paged: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a paged text, without a walk from its first one."""
+    page = F.floor(start / PAGE).cast("int")
+    held = F.slice(paged, page + 1, F.floor((end + PAGE - 1) / PAGE).cast("int") - page)
+    return F.when(start < end, F.substring(F.array_join(held, ""), start - page * PAGE + 1, end - start)).otherwise("")
+
+
 def _spans(text: Column, number: int, detector: Detector) -> Column:
     """Confirmed spans of one detector: matches and the gaps between them give the offsets."""
     pairs = F.zip_with(
         F.regexp_extract_all(text, F.lit(detector.pattern), F.lit(0)), F.split(text, detector.pattern),
-        lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+        lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"), F.length(value).alias("length")))
 
-    def step(acc: Column, pair: Column) -> Column:
-        begin = acc["at"] + pair["gap"]
-        end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), F.lit(number).alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
+    def located(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda m: m["gap"] + m["length"]), F.lit(0), lambda a, b: a + b)
+        return bound(ends, lambda e: F.transform(matches, lambda m, i: F.struct(
+            (F.get(e, i) + m["gap"]).alias("start"), F.lit(number).alias("kind"), F.get(e, i + 1).alias("end"), m["value"].alias("value"))))
 
-    matched = F.filter(pairs, lambda p: p["value"].isNotNull())
-    found = F.aggregate(matched, start, step, lambda acc: acc["found"])
+    none = F.array().cast(f"array<{SPAN}>")
+    found = bound(F.filter(pairs, lambda p: p["value"].isNotNull()), lambda m: F.when(F.size(m) > 0, located(m)).otherwise(none))
     if detector.check is not None:
         found = F.filter(found, lambda s: detector.check(s["value"]))
-    return F.when(text.rlike(detector.hint), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(detector.hint), found).otherwise(none)
+
+
+def _apart(candidates: Column, base: Column) -> Column:
+    """The candidates that overlap no span of ``base``, by one walk over both from each side."""
+    first_more = min(i for i, d in enumerate(DETECTORS) if d.context)
+
+    def chosen(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: F.when(s["kind"] < first_more, s["end"]).otherwise(0)), F.lit(0), F.greatest)
+        starts = running(F.transform(F.reverse(spans), lambda s: F.when(s["kind"] < first_more, s["start"]).otherwise(NEVER)),
+                         F.lit(NEVER), F.least)
+        return bound(F.struct(ends.alias("ends"), starts.alias("starts")), lambda b: F.filter(spans, lambda s, i: (
+            s["kind"] >= first_more) & (F.get(b["ends"], i) <= s["start"]) & (F.get(b["starts"], F.size(spans) - 1 - i) >= s["end"])))
+
+    return bound(F.sort_array(F.concat(base, candidates)), chosen)
 
 
 def find_spans(docs: DataFrame, text: str = "text", threshold: float = 0.6) -> DataFrame:
@@ -144,20 +197,17 @@ def find_spans(docs: DataFrame, text: str = "text", threshold: float = 0.6) -> D
     found = docs.select(F.struct("*").alias("doc")).select(
         "doc",
         F.sort_array(F.concat(*[_spans(t, i, d) for i, d in base])).alias("base"),
-        *[_spans(t, i, d).alias(d.kind) for i, d in more])
-
-    def confirmed(detector: Detector) -> Column:
-        words = "(?i)(?<![a-z])(?:" + "|".join(detector.context) + ")"
-
-        def score(span: Column) -> Column:
-            begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
-            before = F.substring(t, begin + 1, span["start"] - begin)
-            return F.lit(detector.prior) + F.when(before.rlike(words), detector.bonus).otherwise(0.0)
+        F.concat(*[_spans(t, i, d) for i, d in more]).alias("more"))
 
-        return F.filter(detector.kind, lambda s: (score(s) >= threshold) & ~F.exists(
-            "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    def score(span: Column, paged: Column) -> Column:
+        before = cut(paged, F.greatest(span["start"] - CONTEXT, F.lit(0)), span["start"])
+        scores = [F.lit(d.prior) + F.when(before.rlike("(?i)(?<![a-z])(?:" + "|".join(d.context) + ")"), d.bonus).otherwise(0.0)
+                  for _, d in more]
+        return F.coalesce(*[F.when(span["kind"] == i, s) for (i, _), s in zip(more, scores, strict=True)])
 
-    return found.select("doc", "base", F.sort_array(F.concat("base", *[confirmed(d) for _, d in more])).alias("spans"))
+    confirmed = bound(pages(t), lambda paged: F.filter("more", lambda s: score(s, paged) >= threshold))
+    return found.select("doc", "base", F.when(F.size("more") == 0, F.col("base")).otherwise(
+        F.sort_array(F.concat("base", _apart(confirmed, F.col("base"))))).alias("spans"))
 
 
 def describe(spans: Column) -> Column:
@@ -176,15 +226,16 @@ def mask(docs: DataFrame, text: str = "text", threshold: float = 0.6) -> DataFra
     found = find_spans(docs, text, threshold)
     t = F.col(f"doc.{text}")
     tags = F.array(*[F.lit(f"[{d.kind.upper()}]") for d in DETECTORS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(acc: Column, s: Column) -> Column:
-        fresh = F.array(F.substring(t, acc["at"] + 1, s["start"] - acc["at"]), F.get(tags, s["kind"]))
-        parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], fresh)).otherwise(acc["parts"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def replaced(spans: Column) -> Column:
+        """Each span's tag after the text since the spans before it, then the rest of the text."""
+        ends = running(F.transform(spans, lambda s: s["end"]), F.lit(0), F.greatest)
+        return bound(F.struct(ends.alias("ends"), pages(t).alias("pages")), lambda b: F.concat(
+            F.array_join(F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(b["ends"], i), F.concat(
+                cut(b["pages"], F.get(b["ends"], i), s["start"]), F.get(tags, s["kind"]))).otherwise("")), ""),
+            F.substr(t, F.element_at(b["ends"], -1) + 1)))
 
-    masked = F.aggregate("spans", start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substr(t, acc["at"] + 1)))
+    masked = bound(F.col("spans"), replaced)
     return found.select(*[
         F.when(F.size("spans") > 0, masked).otherwise(t).alias(c) if c == text else F.col("doc").getField(c).alias(c)
         for c in docs.columns])
