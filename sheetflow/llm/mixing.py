@@ -102,7 +102,9 @@ def plan_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: in
     # Sources are cut into chunks of slots first, so that a large one is spread over all tasks.
     chunks = placed.where("slots > 0").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(CHUNK).cast("long"))))
-    slots = chunks.repartition("source", "chunk").withColumn(
+    # The explicit count keeps the few chunks, small as they still are, from being put into one task.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "source", "chunk").withColumn(
         "nth", F.explode(F.sequence("chunk", F.least(F.col("chunk") + CHUNK, F.col("slots")) - 1)))
     nth, turn = F.pmod("nth", "blocks"), F.floor(F.col("nth") / F.col("blocks"))
     block = F.when(nth == F.col("blocks") - 1, nth).otherwise(
@@ -140,8 +142,9 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
         "block", F.explode(F.sequence(F.floor(begin / block_words), F.floor((end - 1) / block_words))))
     low = F.greatest(begin, F.col("p.block") * block_words)
     high = F.least(end, F.col("p.block") * block_words + F.col("take"))
+    # Slots grow with the corpus, so both sides are shuffled by block.
     joined = parts.alias("p").join(
-        slots.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block"))
+        slots.hint("merge").alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block"))
     ).select("row", "pass", (low - begin).alias("from"), (high - begin).alias("to"), "shard", "slot").where(F.col("from") < F.col("to"))
     taken = joined.groupBy("row").agg(
         F.sum(F.col("to") - F.col("from")).alias("taken"), F.count(F.lit(1)).alias("slots"),
