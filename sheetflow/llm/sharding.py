@@ -12,13 +12,16 @@ are placed by a distributed sort; no task sees more than its range.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sheetflow.operators.ranking import ordinal
+from sheetflow.sinks.storage import materialize
 
 BITS = 6
 
@@ -46,31 +49,54 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(df: DataFrame, column: str) -> Column:
-    """``column`` as a double that keeps its order; of a string, the first six bytes count."""
-    c = F.col(f"`{column}`")
-    if isinstance(df.schema[column].dataType, StringType):
-        c = F.conv(F.rpad(F.hex(F.substring(F.encode(c, "utf-8"), 1, 6)), 12, "0"), 16, 10)
-    return c.cast("double")
+def _text_cuts(df: DataFrame, column: str, cells: int) -> list[str]:
+    """The smallest string of each cell, when the rows in string order are cut into ``cells`` equal parts.
+
+    Only distinct strings with their counts are sorted, so a string that many rows share is one row here.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.select(F.col(f"`{column}`").alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count(F.lit(1)).alias("held"))
+    placed = materialize(counts.repartitionByRange(tasks, "value")).withColumn("part", F.spark_partition_id())
+    parts = placed.groupBy("part").agg(F.sum("held").alias("rows"))
+    everything, earlier = Window.partitionBy(F.lit(0)), (Window.unboundedPreceding, -1)
+    offsets = parts.select("part", F.coalesce(F.sum("rows").over(everything.orderBy("part").rowsBetween(*earlier)), F.lit(0)).alias("offset"),
+                           F.sum("rows").over(everything).alias("total"))
+    within = F.coalesce(F.sum("held").over(Window.partitionBy("part").orderBy("value").rowsBetween(*earlier)), F.lit(0))
+    # One row per range: the broadcast is bounded by the number of partitions.
+    cell = F.floor((F.col("offset") + F.col("within")) * cells / F.col("total"))
+    found = placed.withColumn("within", within).join(F.broadcast(offsets), "part").groupBy(cell.alias("cell")).agg(F.min("value").alias("value"))
+    return sorted(r.value for r in found.collect())
 
 
 def curve_index(df: DataFrame, by: list[str], bits: int = BITS) -> Column:
     """The Hilbert index of each row over the columns ``by``, at most 63 // bits of them.
 
-    One pass over all rows finds the cut points, ``2**bits - 1`` numbers a column.
+    Strings are compared whole, all other values as doubles. The cut points, at most ``2**bits``
+    values a column, are found over all rows.
     """
-    cuts = 2**bits - 1
-    shares = [(i + 1) / (cuts + 1) for i in range(cuts)]
-    found = df.agg(*[F.percentile_approx(_number(df, c), shares, 10_000).alias(f"c{i}") for i, c in enumerate(by)]).first()
-    bounds = [np.unique(np.array(b or [], dtype=float)) for b in found]
+    shares = [i / 2**bits for i in range(1, 2**bits)]
+    texts = [c for c in by if isinstance(df.schema[c].dataType, StringType)]
+    numbers = [c for c in by if c not in texts]
+    bounds = {c: np.array(_text_cuts(df, c, 2**bits), dtype=object) for c in texts}
+    if numbers:
+        found = df.agg(*[F.percentile_approx(F.col(f"`{c}`").cast("double"), shares, 10_000) for c in numbers]).first()
+        bounds |= {c: np.unique(np.array(b or [], dtype=float)) for c, b in zip(numbers, found, strict=True)}
+    ordered = [bounds[c] for c in by]
+
+    def cells(values: pd.Series, cuts: np.ndarray) -> np.ndarray:
+        if cuts.dtype != object:
+            v = values.to_numpy(dtype=float, na_value=np.nan)
+            return np.where(np.isnan(v), 0, np.searchsorted(cuts, v, side="left"))
+        codes, distinct = pd.factorize(values)
+        places = np.array([max(0, bisect_right(cuts, v) - 1) for v in distinct] + [0], dtype=np.int64)
+        return places[codes]
 
     @F.pandas_udf("long")
     def index(values: pd.DataFrame) -> pd.Series:
-        columns = [values[c].to_numpy(dtype=float, na_value=np.nan) for c in values]
-        cells = [np.where(np.isnan(v), 0, np.searchsorted(b, v, side="left")) for v, b in zip(columns, bounds, strict=True)]
-        return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
+        columns = [cells(values[c], cuts) for c, cuts in zip(values, ordered, strict=True)]
+        return pd.Series(hilbert_index(np.stack(columns, axis=1), bits))
 
-    return index(F.struct(*[_number(df, c).alias(f"c{i}") for i, c in enumerate(by)]))
+    return index(F.struct(*[F.col(f"`{c}`").cast("string" if c in texts else "double").alias(f"c{i}") for i, c in enumerate(by)]))
 
 
 def shard(df: DataFrame, by: list[str], tie: str, shards: int = 40, bits: int = BITS) -> DataFrame:
