@@ -13,8 +13,8 @@ task holds more than one block and one group. Only the k best rows of each block
 query go on to the final ranking.
 
 Vectors that are null or hold null or non-finite components take no part. Vectors are compared
-with others of the same length only. Scaled components are held within 2**26 either way,
-so that every score fits a long. Repeated rows are candidates of their own; a query's
+with others of the same length only. Scores are exact as long as they fit a long and are held at its
+limits beyond, scaled components at 2**62 either way. Repeated rows are candidates of their own; a query's
 own id never is one. A query id that several rows hold is asked once, with the smallest of its vectors. Ties go to the smaller id. An empty table gives an empty result.
 """
 
@@ -29,9 +29,11 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 32_768
 GROUP_QUERIES = 128
-HELD = 2**26
+#: The largest double below 2**62, so that the spread of held components fits a long.
+HELD = 2.0**62 - 2.0**9
 #: Binary places of a component that take part in the first, rounded sum, and signed digits of a query weight.
 PLACES, DIGITS = 8, 2
+LONG = np.iinfo(np.int64)
 
 
 def signed_digits(weight: int, most: int = DIGITS) -> list[tuple[int, int]]:
@@ -129,11 +131,16 @@ class BitSlicedIndex:
 
     def top(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of the ``k`` best rows but the query's own, ties to the smaller id."""
-        # The query's own rows may take places, so as many more are asked for.
-        found = self.candidates(query, min(self.rows, k + int((ids == own).sum())))
-        found = found[ids[found] != own]
-        scores = self.vectors[found] @ query
-        best = np.lexsort((ids[found], -scores))[:k]
+        if self.norm * float(np.sqrt((query.astype(float) ** 2).sum())) < LONG.max / 2:
+            # The query's own rows may take places, so as many more are asked for.
+            found = self.candidates(query, min(self.rows, k + int((ids == own).sum())))
+            found = found[ids[found] != own]
+            scores = self.vectors[found] @ query
+        else:
+            # Scores may leave the range of a long: rows held at its limits tie, so none can be ruled out before.
+            found = np.flatnonzero(ids != own)
+            scores = np.clip(self.vectors[found].astype(object) @ query.astype(object), LONG.min, LONG.max).astype(np.int64)
+        best = np.lexsort((ids[found], ~scores))[:k]
         return ids[found][best], scores[best]
 
 
@@ -146,7 +153,7 @@ def quantised(vectors: DataFrame, id: str, vector: str, scale: int) -> DataFrame
         return x.isNotNull() & ~F.isnan(number(x)) & (F.abs(number(x)) != float("inf"))
 
     cells = F.transform(vector, lambda x: F.floor(
-        F.greatest(F.least(number(x) * scale, F.lit(float(HELD))), F.lit(float(-HELD)))).cast("int"))
+        F.greatest(F.least(number(x) * scale, F.lit(HELD)), F.lit(-HELD))))
     return vectors.where(F.col(vector).isNotNull() & F.forall(vector, usable)).select(
         F.col(id).alias("id"), cells.alias("cells"), F.size(vector).alias("size"))
 
@@ -168,25 +175,27 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id: str =
     def packed(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys, "size").agg(F.collect_list("id").alias("ids"), F.flatten(F.collect_list("cells")).alias("cells"))
 
-    index = packed(held, "block").select(
-        "block", "size", F.col("ids").alias("row_ids"), F.col("cells").alias("row_cells"))
-    batches = packed(sent, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # A block goes to its task once, ahead of all groups of queries that search it.
+    parts = packed(held, "block").withColumn("group", F.lit(-1).cast("long"))
+    batches = packed(sent, "group").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    columns = ["block", "size", "group", "ids", "cells"]
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    streams = parts.select(columns).union(batches.select(columns)).repartition(tasks, "block", "size").sortWithinPartitions("block", "size", "group")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, built = None, None
+        last, built, row_ids = None, None, None
         for frame in frames:
-            for pair in frame.itertuples(index=False):
-                if last != (pair.block, pair.size):
-                    ids = np.asarray(pair.row_ids, dtype=np.int64)
-                    built = BitSlicedIndex(np.asarray(pair.row_cells, dtype=np.int64).reshape(len(ids), pair.size))
-                    last = (pair.block, pair.size)
-                asked_ids = np.asarray(pair.ids, dtype=np.int64)
-                for own, query in zip(asked_ids.tolist(), np.asarray(pair.cells, dtype=np.int64).reshape(len(asked_ids), -1), strict=True):
-                    best, scores = built.top(query, ids, own, k)
-                    yield pd.DataFrame({"query_id": own, "vec_id": best, "score": scores})
-
-    found = index.join(batches, ["block", "size"]).select(
-        "block", "size", "row_ids", "row_cells", "ids", "cells").mapInPandas(search, "query_id long, vec_id long, score long")
+            for part in frame.itertuples(index=False):
+                ids = np.asarray(part.ids, dtype=np.int64)
+                cells = np.asarray(part.cells, dtype=np.int64).reshape(len(ids), part.size)
+                if part.group < 0:
+                    last, built, row_ids = (part.block, part.size), BitSlicedIndex(cells), ids
+                elif last == (part.block, part.size):
+                    for own, query in zip(ids.tolist(), cells, strict=True):
+                        best, scores = built.top(query, row_ids, own, k)
+                        yield pd.DataFrame({"query_id": own, "vec_id": best, "score": scores})
+
+    found = streams.mapInPandas(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
