@@ -46,6 +46,7 @@ class RunConfig:
     preamble_rows: int = 8
     data_sheet: int = 1
     period_label: str = "Periodo:"
+    establishment_label: str = "Establecimiento:"
     time_column: str = "HORA DESPACHO"
     date_column: str = "FECHA DESPACHO"
     branch_column: str = "SUCURSAL"

@@ -510,6 +510,20 @@ def late_exports(spark: SparkSession, tables_dir: str, grace_days: int = 10) ->
     return quality.late_exports(consolidation(spark, tables_dir).scan.read_meta, grace_days)
 
 
+def missing_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days for which an establishment has delivered no readable workbook.
+
+    Read workbooks that don't say whose or of which period they are can't count; a warning names each.
+    """
+    c = consolidation(spark, tables_dir)
+    stated = c.scan.with_preamble_value(c.cfg.establishment_label, "establecimiento").select(
+        "archivo", normalize_key(F.col("establecimiento")).alias("establecimiento"), "period_start", "period_end")
+    usable = (F.length("establecimiento") > 0) & (F.col("period_start") <= F.col("period_end"))
+    for r in stated.where(~F.coalesce(usable, F.lit(False))).toLocalIterator():
+        log.warning("no establishment or period can be read from %s", r.archivo)
+    return quality.missing_exports(stated)
+
+
 def file_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """archivo, hash over the first three columns of every read workbook with data rows."""
     return audit.file_fingerprint(consolidation(spark, tables_dir).scan)

@@ -1,8 +1,8 @@
-"""Data-quality reports on dispensing rows: period checks, expired lots and late deliveries."""
+"""Data-quality reports on dispensing rows: period checks, expired lots, late and missing deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,6 +50,23 @@ def late_exports(meta: DataFrame, grace_days: int = 10) -> DataFrame:
     )
 
 
-def month_of(d: Column) -> Column:
-    """First day of the month of a date."""
-    return F.trunc(d, "month")
+def missing_exports(periods: DataFrame) -> DataFrame:
+    """establecimiento, desde, hasta, n_dias: each unbroken run of days that no workbook of an establishment covers.
+
+    ``periods`` holds establecimiento, period_start and period_end of the delivered workbooks. Days are
+    looked at from an establishment's own first covered day to the last one that anybody covers.
+    Overlapping and copied workbooks change nothing. The windows hold one row per distinct period.
+    """
+    spans = periods.where(
+        (F.length("establecimiento") > 0) & (F.col("period_start") <= F.col("period_end"))
+    ).select("establecimiento", "period_start", "period_end").distinct()
+    last = spans.select(F.max("period_end")).scalar()
+    ordered = Window.partitionBy("establecimiento").orderBy("period_start", "period_end")
+    covered = F.max("period_end").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.lead("period_start").over(ordered)
+    return (
+        spans.select("establecimiento", F.date_add(covered, 1).alias("desde"), following.alias("next"))
+        .withColumn("hasta", F.coalesce(F.date_sub("next", 1), last))
+        .where(F.col("desde") <= F.col("hasta"))
+        .select("establecimiento", "desde", "hasta", (F.datediff("hasta", "desde") + 1).cast("int").alias("n_dias"))
+    )

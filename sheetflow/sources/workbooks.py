@@ -147,6 +147,13 @@ class WorkbookScan:
         self._kept = [bounds]
         return bounds.join(fetched, "file_path", "left")
 
+    def with_preamble_value(self, label: str, name: str) -> DataFrame:
+        """``read_meta`` with ``name``: the cell after the first ``label`` above the header, null without one."""
+        labelled = self.sheet.where(trim_cell(F.get("cells", F.lit(0))) == F.lit(label)).groupBy("file_path").agg(
+            F.min(F.struct("row_num", F.get("cells", F.lit(1)).alias("value"))).alias("_labelled"))
+        above = F.col("header_row").isNull() | (F.col("_labelled.row_num") < F.col("header_row"))
+        return self.read_meta.join(labelled, "file_path", "left").withColumn(name, F.when(above, F.col("_labelled.value"))).drop("_labelled")
+
     @cached_property
     def meta(self) -> DataFrame:
         """One cached row per listed file with its status and layout."""
