@@ -1,22 +1,18 @@
 """Near-duplicate documents: candidates from an LSH forest over MinHash signatures, confirmed on full shingle sets.
 
 Documents with equal shingle sets become one class first, so thousands of copies cost no more than
-one text. The class's signature is cut into the keys of many trees. Classes that share a whole key
-of one of the first trees are most likely alike, so each of them is first compared with one
-class of that key only, which joins large groups of near copies at little cost. Then, within each tree, the
-classes are sorted by key, and each one proposes the few that follow it: those with the longest common
-prefix, unless links join the two already. How many leading values must agree adapts to the region: where many classes
-share one value, the next values are required too. Candidates whose signatures agree too
-little are left out; all others are compared on their full sets, computed from the whole texts.
-Confirmed links are joined into connected groups.
-
-Where more classes share a whole key than propose each other, as many edited copies of one
-original do, each is then compared with the key's most-linked class, unless links join the two
-already. This goes on with the next most-linked class until no new link appears.
-
-The number of candidates grows with the number of classes, never with the square of a group.
-A link can stay unseen only between two classes that lie apart in every crowded key they share
-and were not among the most-linked ones of it.
+one text. The class's signature is cut into the keys of many trees, and a tree's leaf holds the classes
+with one whole key. Within each leaf all classes are compared by their signatures, and those that agree in
+enough places are connected, by one pair for each class that is reached. What the pairs of all leaves connect is
+a cluster: no text resembles one outside its own. Within each cluster all texts are then compared on their full
+sets, again up to one confirmed link for each text that is reached, and these links make the groups.
+
+No leaf and no cluster is cut short. One too large for a task is dealt into parts, and every two parts
+meet in a task. A text that has been reached is not compared with the group's other ones again, so large groups of near
+copies take few comparisons, and the rows written grow with the number of classes, never with the square of a group.
+Only texts that share leaves but no link at all, among many such, need all their comparisons.
+
+Two classes at the threshold share none of the leaves once in 200,000 times, and more rarely the more alike they are.
 
 Null, empty and blank texts have no shingles and are linked with nothing. Texts shorter than a
 shingle count as one. Repeated rows belong to one group. An empty table gives an empty result.
@@ -26,34 +22,41 @@ takes null ids and ids that several texts share, too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetflow.llm.shingles import shingle_sets, signatures
+from sheetflow.llm.shingles import STEP, mixed, shingle_sets, signatures
 from sheetflow.operators.variants import connected_components
 from sheetflow.sinks.storage import materialize, scratch
 
-TREES, DEPTH, NEIGHBOURS = 32, 4, 4
-#: Trees whose keys join large groups first, and parts of a key that each have a class of their own to compare with.
-FIRST_TREES, PARTS = 8, 64
-#: Classes that may share the leading values of a tree before one more value is required.
-CROWD = 20_000
+TREES, DEPTH = 32, 4
+#: Bytes of signatures or texts in a part of a leaf or cluster; a task compares two parts at a time.
+PART_BYTES = 4 << 20
 #: Texts hashed together by a task.
 TOGETHER = 1_000
 #: Bits of the filter that keeps texts without candidates out of the shuffle (8 MB at most).
 FILTER_BITS = 2**26
 
 
-SKETCH = ["id", "n_shingles", "digest", "signature", "marks"]
+SKETCH = ["id", "n_shingles", "digest", "leaves", "marks"]
+
+
+def leaves(values: np.ndarray) -> np.ndarray:
+    """The leaf of each tree that holds a signature, one row per signature."""
+    keys = values.reshape(-1, TREES, DEPTH).astype(np.uint64)
+    total = np.tile(np.arange(TREES, dtype=np.uint64), (len(keys), 1))
+    for i in range(DEPTH):
+        total = mixed(total + keys[:, :, i] + STEP)
+    return total.view(np.int64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """id, n_shingles, a digest of the shingle set, its signature and the signature's last bytes, for (id, text) rows."""
+    """id, n_shingles, a digest of the shingle set, its leaves and the last bytes of its signature, for (id, text) rows."""
     for batch in batches:
         for i in range(0, len(batch), TOGETHER):
             part = batch.slice(i, TOGETHER)
@@ -62,98 +65,82 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array(list(values.view(np.int32)), pa.list_(pa.int32())),
-                pa.array(list(values.astype(np.uint8).view(np.int8)), pa.list_(pa.int8()))], SKETCH)
+                pa.array(list(leaves(values)), pa.list_(pa.int64())),
+                pa.array([v.tobytes() for v in values.astype(np.uint8)], pa.binary())], SKETCH)
+
 
+def spanning_links(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links (first, other) from the first member of each group to all others that resemblance reaches, among ``n`` members.
 
-def _confirm(threshold: float):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The (a, b) rows whose texts are alike enough."""
+    ``alike(i, rest)`` tells which of the members ``rest`` resemble member ``i``.
+    """
+    links, rest = [], np.arange(n)
+    while len(rest) > 1:
+        first, queue, rest = rest[0], [rest[0]], rest[1:]
+        while queue and len(rest):
+            found = alike(queue.pop(), rest)
+            reached, rest = rest[found], rest[~found]
+            queue.extend(reached)
+            links.extend((first, i) for i in reached)
+    return links
+
+
+def _agreeing(least: int) -> Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]:
+    """Compares signatures: two resemble each other when ``least`` places agree."""
+    def among(marks: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        places = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), -1)
+        return lambda i, rest: (places[rest] == places[i]).sum(axis=1) >= least
+
+    return among
+
+
+def _sharing(threshold: float) -> Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]:
+    """Compares texts: two resemble each other when their full shingle sets have a similarity of ``threshold``."""
+    def among(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        sets = shingle_sets(texts)
+        sizes = np.array([len(s) for s in sets])
+        ends = np.cumsum(sizes)
+        shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        own = np.zeros(len(shingles), np.int32)
+
+        def alike(i: int, rest: np.ndarray) -> np.ndarray:
+            mine = codes[ends[i] - sizes[i] : ends[i]]
+            own[mine] = 1
+            shared = np.add.reduceat(own[codes], ends - sizes)[rest]
+            own[mine] = 0
+            return (shared > 0) & (100 * shared >= 100 * threshold * (sizes[i] + sizes[rest] - shared))
+
+        return alike
+
+    return among
+
+
+def _links(compare: Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]):
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows (a, b), in both directions, that connect the members (id, value) of each row's list."""
         for batch in batches:
-            for i in range(0, len(batch), TOGETHER):
-                part = batch.slice(i, TOGETHER)
-                keep = []
-                for x, y in zip(shingle_sets(part.column(2)), shingle_sets(part.column(3)), strict=True):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(shared > 0 and 100 * shared >= 100 * threshold * (len(x) + len(y) - shared))
-                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for i in range(len(batch)):
+                ids, values = batch.column(0)[i].values.flatten()
+                found = np.array(spanning_links(len(ids), compare(values)), np.int64).reshape(-1, 2)
+                a, b = ids.take(pa.array(found[:, 0])), ids.take(pa.array(found[:, 1]))
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays([a, b]), pa.concat_arrays([b, a])], ["a", "b"])
 
-    return confirm
+    return links
 
 
-def first_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that connect all classes (id, signature) of each whole key of the first trees.
+def compared(members: DataFrame, values: DataFrame, compare: Callable) -> DataFrame:
+    """Distinct links (a, b), in both directions, that connect the members of each group.
 
-    A key's classes are cut into parts. Each class is paired with the first one of its part, and
-    that one with the first of the key, so no class meets more than a small share of a large group.
+    ``members`` holds (id, group, bytes), with the bytes of the whole group, and ``values`` (id, value) what is compared.
     """
-    keys = F.transform(F.sequence(F.lit(0), F.lit(FIRST_TREES - 1)), lambda t: F.xxhash64(t, F.slice("signature", t * DEPTH + 1, DEPTH)))
-    rows = classes.select("id", F.explode(keys).alias("key")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
-    # The order differs from key to key, so that a group is not tied to the same few classes in every tree.
-    parts = rows.groupBy("key", "part").agg(F.min(F.struct(F.xxhash64("key", "id").alias("order"), "id")).alias("first"), F.count(F.lit(1)).alias("n"))
-    whole = parts.groupBy("key").agg(F.min("first").alias("top"), F.sum("n").alias("all")).where(F.col("all") > 1)
-    leading = materialize(parts.join(whole, "key").select("key", "part", "n", F.col("first.id").alias("first"), F.col("top.id").alias("top")))
-    within = rows.join(leading.where("n > 1"), ["key", "part"]).select("id", F.col("first").alias("other"))
-    across = leading.select(F.col("first").alias("id"), F.col("top").alias("other"))
-    return within.unionByName(across).where("id <> other").select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-
-
-def forest_neighbours(classes: DataFrame) -> DataFrame:
-    """Distinct candidate pairs (a, b), a < b, of the classes (id, signature, label), with a null ``key``.
-
-    Classes with one label are not paired. Each class that shares a whole key with one too far away to be proposed
-    also gives a row (a, a, key) for that key.
-    """
-    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
-        t.alias("tree"), F.slice("signature", t * DEPTH + 1, DEPTH).alias("key")))
-    rows = classes.select("id", "label", F.inline(trees)).withColumn("region", F.xxhash64("tree", F.get("key", F.lit(0))))
-    # Written first, so that Spark knows how few crowded regions there are before it plans the join.
-    crowded = _written(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD), "crowded")
-    depth = F.when(F.col("n").isNull(), 1).when(F.col("n") <= CROWD * 50, 2).when(F.col("n") <= CROWD * 2500, 3).otherwise(DEPTH)
-    deep = rows.join(crowded, "region", "left").withColumn(
-        "region", F.when(depth == 1, F.col("region")).otherwise(F.xxhash64("region", F.slice("key", 2, depth - 1))))
-    order = Window.partitionBy("region").orderBy("key", "id")
-    following = [F.lead(F.struct("id", "label"), k).over(order).alias(f"next{k}") for k in range(1, NEIGHBOURS + 1)]
-    beyond = F.lead(F.struct("id", "key"), NEIGHBOURS + 1).over(order).alias("beyond")
-    placed = deep.select("id", "label", "region", "key", *following, beyond)
-    crowd = F.when(F.col("beyond.key") == F.col("key"), F.xxhash64("region", "key"))
-
-    def row(a: Column, b: Column, key: Column) -> Column:
-        return F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), key.alias("key"))
-
-    def apart(k: int) -> Column:
-        """The k-th class that follows, if it is in another group."""
-        return F.when(F.col(f"next{k}.label") != F.col("label"), F.col(f"next{k}.id"))
-
-    own, far = F.col("id"), F.col("beyond.id")
-    rows = [row(own, apart(k), F.lit(None).cast("long")) for k in range(1, NEIGHBOURS + 1)]
-    return placed.select(F.inline(F.array(*rows, row(own, own, crowd), row(far, far, crowd)))).where(
-        "a < b or key is not null").distinct()
-
-
-def hub_pairs(crowds: DataFrame, edges: DataFrame, labels: DataFrame, used: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of each class of a crowded key with the key's most-linked class, and these hubs (key, id).
-
-    ``crowds`` holds one row (id, keys) for each class. Classes of one group already are not paired again, and the hubs in
-    ``used`` are passed over.
-    """
-    links = edges.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("links"))
-    # All joins are by class; its keys are spread out only afterwards.
-    classes = crowds.join(links, "id", "left").join(labels.withColumnRenamed("k", "id"), "id", "left")
-    if used is not None:
-        done = used.groupBy("id").agg(F.collect_list("key").alias("done"))
-        classes = classes.join(done, "id", "left").withColumn("fresh", F.coalesce(F.array_except("keys", "done"), "keys"))
-    classes = materialize(classes.select("id", "keys", F.col("fresh" if used is not None else "keys").alias("fresh"),
-                                         F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("label", "id").alias("label")))
-    hub = F.max(F.when(F.array_contains("fresh", F.col("key")), F.struct("links", "id", "label"))).alias("hub")
-    keyed = classes.withColumn("key", F.explode("keys"))
-    # Keys whose classes are all in one group have nothing left to find.
-    hubs = materialize(keyed.groupBy("key").agg(hub, F.min("label").alias("low"), F.max("label").alias("high")).where(
-        "hub is not null and low <> high").select("key", "hub"))
-    pairs = keyed.join(hubs, "key").where(F.col("label") != F.col("hub.label")).select(
-        F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-    return pairs, hubs.select("key", "hub.id")
+    parts = F.greatest(F.ceil(F.col("bytes") / PART_BYTES), F.lit(1)).cast("long")
+    own = F.pmod(F.xxhash64("id"), parts)
+    # Every two parts of a group meet once.
+    placed = members.select("id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other")).select(
+        "id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    together = placed.join(values, "id").groupBy("group", "low", "high").agg(F.collect_list(F.struct("id", "value")).alias("members"))
+    kind = members.schema["id"].dataType.simpleString()
+    return materialize(together.select("members").mapInArrow(_links(compare), f"a {kind}, b {kind}").distinct())
 
 
 def _written(df: DataFrame, label: str) -> DataFrame:
@@ -177,6 +164,11 @@ def _possibly_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
         F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns)
 
 
+def _grouped(links: DataFrame) -> DataFrame:
+    """k, label: the smallest id that links reach from each linked id."""
+    return connected_components(links.select(F.col("a").alias("k")).distinct(), links)
+
+
 def find_groups(docs: DataFrame, threshold: float = 0.75, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``id``, ``n_shingles`` and ``component``, the smallest id of the document's group.
 
@@ -185,50 +177,25 @@ def find_groups(docs: DataFrame, threshold: float = 0.75, id: str = "doc_id", te
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = docs.schema[id].dataType.simpleString()
-    sketches = _written(texts.mapInArrow(_sketch, f"id {kind}, n_shingles long, digest binary, signature array<int>, marks array<tinyint>"), "sketches")
+    sketches = _written(texts.mapInArrow(_sketch, f"id {kind}, n_shingles long, digest binary, leaves array<long>, marks binary"), "sketches")
     classes = _written(sketches.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("marks").alias("marks")), "classes")
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "leaves", "marks")]), "classes")
 
     # Signatures that agree in fewer places belong to pairs far below the threshold.
     least = int((threshold - 0.15) * TREES * DEPTH)
-    # One byte of each value is enough to compare them, and keeps the join small.
-    marked = classes.select("id", "marks")
-    agreeing = F.aggregate(F.zip_with("marks", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        return materialize(
-            pairs.join(marked.withColumnRenamed("id", "a"), "a")
-            .join(marked.select(F.col("id").alias("b"), F.col("marks").alias("other")), "b")
-            .where(agreeing >= least).select(pairs.columns))
-
-    def linked(candidates: DataFrame) -> DataFrame:
-        """Both directions of the candidates that the full sets confirm."""
-        members = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        compared = _written(_possibly_in(texts, members).join(members, "id").dropDuplicates(["id"]), "compared")
-        both = candidates.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
-        confirmed = both.mapInArrow(_confirm(threshold), f"a {kind}, b {kind}")
-        return materialize(confirmed.select(F.explode(F.array(
-            F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*"))
-
-    def grouped(edges: DataFrame) -> DataFrame:
-        return connected_components(edges.select(F.col("a").alias("k")).distinct(), edges)
-
-    edges = linked(alike(first_pairs(classes)))
-    labels = grouped(edges)
-    joined = classes.join(labels, F.col("id") == F.col("k"), "left").select("id", "signature", F.coalesce("label", "id").alias("label"))
-    found = materialize(forest_neighbours(joined))
-    edges = edges.unionByName(linked(alike(found.where("key is null").select("a", "b"))))
-    labels = grouped(edges)
-    crowds, used = materialize(found.where("key is not null").groupBy(F.col("a").alias("id")).agg(F.collect_set("key").alias("keys"))), None
-    while not crowds.isEmpty():
-        pairs, hubs = hub_pairs(crowds, edges, labels, used)
-        candidates = alike(pairs)
-        fresh = None if candidates.isEmpty() else linked(candidates)
-        if fresh is None or fresh.isEmpty():
-            break
-        edges, used = edges.unionByName(fresh), hubs if used is None else used.unionByName(hubs)
-        labels = grouped(edges)
+    held = F.count(F.lit(1)).over(Window.partitionBy("group"))
+    shared = classes.select("id", F.explode("leaves").alias("group")).withColumn("bytes", held * TREES * DEPTH).where(
+        F.col("bytes") > TREES * DEPTH)
+    near = compared(shared, classes.select("id", F.col("marks").alias("value")), _agreeing(least))
+
+    clusters = _grouped(near).select(F.col("k").alias("id"), F.col("label").alias("group"))
+    # A shingle takes eight bytes, more than its share of the text.
+    size = F.sum("n_shingles").over(Window.partitionBy("group")) * 8
+    members = materialize(clusters.join(classes.select("id", "n_shingles"), "id").select("id", "group", size.alias("bytes")))
+    # Not a semi-join, which Spark would move below the filter.
+    chosen = _possibly_in(texts, members).join(members.select("id"), "id").dropDuplicates(["id"])
+    labels = _grouped(compared(members, chosen.select("id", F.col("text").alias("value")), _sharing(threshold)))
+
     groups = classes.select("digest", "id").join(labels, F.col("id") == F.col("k"), "left").select(
         "digest", F.coalesce("label", "id").alias("group"))
     return sketches.select("id", "n_shingles", "digest").join(groups, "digest", "left").select(

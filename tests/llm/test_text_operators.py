@@ -189,6 +189,25 @@ def test_edited_copies_stay_with_their_original(spark):
     assert {r.component for r in near_duplicates.find_groups(docs).collect()} == {0}
 
 
+def test_few_pairs_are_found_among_many_similar_texts(spark, monkeypatch):
+    # Leaves and clusters are dealt into many parts here.
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", 1 << 20)
+    # Made-up texts: all share one long passage, but only the last five resemble another text enough.
+    rng = np.random.default_rng(3)
+    passage = [f"w{x}" for x in rng.integers(0, 5000, 300)]
+    own = [[f"w{x}" for x in rng.integers(0, 5000, 100)] for _ in range(2000)]
+    own += [o[:47] + [f"w{x}" for x in rng.integers(0, 5000, 53)] for o in own[:5]]
+    texts = [" ".join(passage + o) for o in own]
+    sets = shingles.shingle_sets(pa.array(texts))
+    for a, b, linked in ((0, 2000, True), (0, 1, False), (1, 2000, False)):
+        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        assert (shared >= 0.75 * (len(sets[a]) + len(sets[b]) - shared)) == linked
+    ids = rng.permutation(len(texts)).tolist()
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    found = {(r.component, r.id) for r in near_duplicates.find_groups(docs).where("id <> component").collect()}
+    assert found == {tuple(sorted((ids[k], ids[2000 + k]))) for k in range(5)}
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     index = sharding.hilbert_index(cells, 3)
