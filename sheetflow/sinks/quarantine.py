@@ -71,7 +71,8 @@ def publish_with_quarantine(cons: Consolidation, output: str, now: dt.datetime |
     spark, run_id = cons.inputs.sheet_rows.sparkSession, run_id_of(now)
     cons.scan.require_read()
     n_in, _ = require_balance(cons)
-    checked = cons.typed.withColumn("motivos", faults(cons))
+    # Kept, so that every row is typed and checked once for both parts.
+    checked = storage.materialize(cons.typed.withColumn("motivos", faults(cons)))
     staging = f"{output.rstrip('/')}.staging-{run_id}-{storage.uuid.uuid4().hex[:8]}"
 
     def write(part: DataFrame, name: str) -> DataFrame:
