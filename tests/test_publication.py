@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
+from dataclasses import replace
 
 import pytest
 
@@ -90,6 +92,24 @@ def test_monthly_and_single_file_publications(spark):
     assert got == [(f"{name}.xlsx", float(i)) for name in "ab" for i in range(4)]
 
 
+def test_typing_wide_workbooks_stays_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times as long."""
+    header = [*HEADER, *[f"{role} {i}" for role in ("FECHA", "HORA", "TOTAL", "TEXTO") for i in range(9)]]
+    tables = inputs(spark, {"a.xlsx": [header, [*record(1, "x")[:5], *["1"] * 36]]})
+    kinds = {"FECHA": ("date", "date"), "HORA": ("time", "string"), "TOTAL": ("numeric", "double")}
+    roles = [(name, *kinds[name.split()[0]]) for name in header[5:] if name.split()[0] in kinds]
+    more = spark.createDataFrame(roles, "column_name string, role string, spark_type string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        Consolidation(replace(tables, column_roles=tables.column_roles.union(more))).typed.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    # A method that is too long even for Spark has the size -1.
+    assert sizes and all(0 < n <= 8_000 for n in sizes)
+
+
 def test_failures_leave_the_old_output(spark, monkeypatch):
     old, new = inputs(spark, {"a.xlsx": [HEADER, record(1, "x")[:5]]}), inputs(spark, {"a.xlsx": [HEADER, record(2, "x")[:5]]})
     root = storage.scratch(spark, "failure-test")
