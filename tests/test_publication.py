@@ -92,6 +92,17 @@ def test_monthly_and_single_file_publications(spark):
     assert got == [(f"{name}.xlsx", float(i)) for name in "ab" for i in range(4)]
 
 
+def test_a_single_file_sorted_in_parts(spark, monkeypatch):
+    """Files whose rows share parts or fill several, with a blank record and a file without any."""
+    monkeypatch.setattr("sheetflow.sinks.publish.ROWS_PER_SORT", 3)
+    tables = inputs(spark, {f"{name}.xlsx": [HEADER, *[record(i, "x")[:5] if i != 1 else [None] for i in range(n)]]
+                            for name, n in (("d", 4), ("c", 0), ("b", 8), ("a", 1))})
+    output = f"{storage.scratch(spark, 'single-test')}/data"
+    publish(Consolidation(tables), output, single_file=True)
+    got = [(r.archivo_origen, r.numero_fila) for r in spark.read.parquet(output).collect()]
+    assert got == [(f"{name}.xlsx", None if i == 1 else float(i)) for name, n in (("a", 1), ("b", 8), ("d", 4)) for i in range(n)]
+
+
 def test_typing_wide_workbooks_stays_compiled(spark, capsys):
     """The JVM interprets methods of more than 8,000 bytes, which takes several times as long."""
     header = [*HEADER, *[f"{role} {i}" for role in ("FECHA", "HORA", "TOTAL", "TEXTO") for i in range(9)]]
