@@ -157,6 +157,8 @@ class WorkbookIngest:
                 if name not in rows.columns:
                     rows = rows.withColumn(name, value)
             self._commit(rows, "rows", batch_id, parquet_opts=True)
+            # What follows counts the rows as stored, so they are read and typed only once.
+            rows = self.spark.read.parquet(f"{self.root}/rows/b{batch_id:08d}")
             manifest = audit_manifest(cons.scan, file_fingerprint(cons.scan, self.cfg.hash_columns))
             self._commit(manifest, "manifest", batch_id)
             stored = cons.published_name(self.cfg.date_column)

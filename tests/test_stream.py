@@ -56,6 +56,17 @@ def test_arrivals_equal_a_publication_even_after_a_crash(spark, monkeypatch):
     assert sum(r.n_rows for r in hour_band_counts(spark, root).collect()) == 4
 
 
+def test_hour_bands_count_the_stored_rows(spark, monkeypatch):
+    """A batch is run again after a crash, when its made-up workbook has one more record: both tables keep the first state."""
+    early, root = inputs(spark, {"c.xlsx": WORKBOOKS["c.xlsx"]}), storage.scratch(spark, "stream-test")
+    late = inputs(spark, {"c.xlsx": [*WORKBOOKS["c.xlsx"], record(3, "z")]})
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr("sheetflow.streaming.ingest.audit_manifest", lambda *_: (_ for _ in ()).throw(OSError("no space left")))
+        arrive(ingest(spark, early, root), early, 0)
+    arrive(ingest(spark, late, root), late, 0)
+    assert published_rows(spark, root).count() == sum(r.n_rows for r in hour_band_counts(spark, root).collect()) == 2
+
+
 def test_a_batch_reads_only_its_own_files(spark, small_dir):
     cells = spark.read.parquet(f"{small_dir}/sheet_rows.parquet")
     files = spark.read.parquet(f"{small_dir}/workbook_files.parquet").limit(1)
