@@ -3,8 +3,8 @@
 Documents with equal shingle sets become one class first, so thousands of copies cost no more than
 one text. The class's signature is cut into the keys of many trees, and a tree's leaf holds the classes
 with one whole key. Within each leaf all classes are compared by their signatures, and those that agree in
-enough places are connected, by one pair for each class that is reached. What the pairs of all leaves connect is
-a cluster: no text resembles one outside its own. Within each cluster all texts are then compared on their full
+enough places are connected, by one pair for each class that is reached. Many leaves repeat what others have connected,
+so each class keeps a pair with one other only. What the pairs of all leaves connect is a cluster: no text resembles one outside its own. Within each cluster all texts are then compared on their full
 sets, again up to one confirmed link for each text that is reached, and these links make the groups.
 
 No leaf and no cluster is cut short. One too large for a task is dealt into parts, and every two parts
@@ -117,19 +117,29 @@ def _sharing(threshold: float) -> Callable[[pa.Array], Callable[[int, np.ndarray
 
 def _links(compare: Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (a, b), in both directions, that connect the members (id, value) of each row's list."""
+        """Rows (a, b) that connect the members (id, value) of each row's list, which are in the order of their ids."""
         for batch in batches:
             for i in range(len(batch)):
                 ids, values = batch.column(0)[i].values.flatten()
                 found = np.array(spanning_links(len(ids), compare(values)), np.int64).reshape(-1, 2)
-                a, b = ids.take(pa.array(found[:, 0])), ids.take(pa.array(found[:, 1]))
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays([a, b]), pa.concat_arrays([b, a])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(found[:, k])) for k in (0, 1)], ["a", "b"])
 
     return links
 
 
+def to_smallest(links: DataFrame) -> DataFrame:
+    """Distinct links (a, b) that connect the same ids as ``links``, whose ``a`` is the smaller id.
+
+    An id with many smaller partners keeps the smallest, and the others are linked with that one instead. Groups meet in
+    many places, but their smallest ids there are few, so about one link is left for each id.
+    """
+    partners = links.groupBy("b").agg(F.array_sort(F.collect_set("a")).alias("smaller"))
+    others = F.slice("smaller", 2, F.size("smaller"))
+    return partners.select(F.get("smaller", F.lit(0)).alias("a"), F.explode(F.concat(F.array("b"), others)).alias("b")).distinct()
+
+
 def compared(members: DataFrame, values: DataFrame, compare: Callable) -> DataFrame:
-    """Distinct links (a, b), in both directions, that connect the members of each group.
+    """Distinct links (a, b), from smaller to larger ids, that connect the members of each group.
 
     ``members`` holds (id, group, bytes), with the bytes of the whole group, and ``values`` (id, value) what is compared.
     """
@@ -138,9 +148,10 @@ def compared(members: DataFrame, values: DataFrame, compare: Callable) -> DataFr
     # Every two parts of a group meet once.
     placed = members.select("id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other")).select(
         "id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    together = placed.join(values, "id").groupBy("group", "low", "high").agg(F.collect_list(F.struct("id", "value")).alias("members"))
+    together = placed.join(values, "id").groupBy("group", "low", "high").agg(
+        F.sort_array(F.collect_list(F.struct("id", "value"))).alias("members"))
     kind = members.schema["id"].dataType.simpleString()
-    return materialize(together.select("members").mapInArrow(_links(compare), f"a {kind}, b {kind}").distinct())
+    return materialize(to_smallest(together.select("members").mapInArrow(_links(compare), f"a {kind}, b {kind}")))
 
 
 def _written(df: DataFrame, label: str) -> DataFrame:
@@ -166,7 +177,8 @@ def _possibly_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _grouped(links: DataFrame) -> DataFrame:
     """k, label: the smallest id that links reach from each linked id."""
-    return connected_components(links.select(F.col("a").alias("k")).distinct(), links)
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return connected_components(both.select(F.col("a").alias("k")).distinct(), both)
 
 
 def find_groups(docs: DataFrame, threshold: float = 0.75, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -189,6 +189,20 @@ def test_edited_copies_stay_with_their_original(spark):
     assert {r.component for r in near_duplicates.find_groups(docs).collect()} == {0}
 
 
+def test_groups_that_overlap_leave_about_one_link_for_each_member(spark):
+    # Made-up groups: each of 20 holds its own half of 400 equal members.
+    rng = np.random.default_rng(4)
+    held = [(int(i), group, 1) for group in range(20) for i in rng.permutation(400)[:200]]
+    members = spark.createDataFrame(held, "id long, group long, bytes long")
+    values = spark.range(400).select("id", F.lit(b"same").alias("value"))
+    links = [tuple(r) for r in near_duplicates.compared(members, values, near_duplicates._agreeing(4)).collect()]
+    group = list(range(400))
+    for a, b in links:
+        group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group)) == len(set(range(400)) - {i for i, _, _ in held}) + 1
+    assert len(links) < 2 * 400
+
+
 def test_few_pairs_are_found_among_many_similar_texts(spark, monkeypatch):
     # Leaves and clusters are dealt into many parts here.
     monkeypatch.setattr(near_duplicates, "PART_BYTES", 1 << 20)
