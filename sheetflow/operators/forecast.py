@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetflow.sinks.storage import materialize
+
 #: Rules by name, from the simplest: how many of the last months they average. Ties go to the first.
 RULES = {"ultimo_mes": 1, "media_3": 3, "media_6": 6, "media_12": 12}
 SERIES = ["sucursal", "codigo_iglobal"]
@@ -25,10 +27,15 @@ def covered_months(files: DataFrame) -> DataFrame:
 
 
 def monthly_series(demand: DataFrame, months: DataFrame) -> DataFrame:
-    """sucursal, codigo_iglobal, mes, cantidad: every covered month since a series began, and the month to come with a null."""
+    """sucursal, codigo_iglobal, mes, cantidad: every covered month since a series began, and the month to come with a null.
+
+    Both inputs are used many times over, so their few rows are kept: one for each branch and month, and for each series and month.
+    """
+    months = materialize(months)
     following = months.groupBy("sucursal").agg(F.add_months(F.max("mes"), 1).alias("mes"))
     calendar = months.withColumn("past", F.lit(True)).unionByName(following.withColumn("past", F.lit(False)))
-    sums = demand.groupBy(*SERIES, "mes").agg(F.sum("cantidad").alias("cantidad")).join(months, ["sucursal", "mes"], "left_semi")
+    monthly = materialize(demand.groupBy(*SERIES, "mes").agg(F.sum("cantidad").alias("cantidad")))
+    sums = monthly.join(months, ["sucursal", "mes"], "left_semi")
     begun = sums.groupBy(*SERIES).agg(F.min("mes").alias("begin"))
     grid = begun.join(calendar, "sucursal").where("mes >= begin").join(sums, [*SERIES, "mes"], "left")
     return grid.select(*SERIES, "mes", F.when(F.col("past"), F.coalesce("cantidad", F.lit(0.0))).alias("cantidad"))

@@ -76,3 +76,13 @@ def test_short_and_patchy_series(spark):
     assert found["N", "old"][2:4] == (month(4), 1.0) and found["N", "old"].n_meses == 1
     old = found["S", "old"]
     assert (old.metodo, old.cantidad_prevista, old.n_meses) == ("ultimo_mes", 3.0, 3) or old.cantidad_prevista == pytest.approx(3.0)
+
+
+def test_forecast_reads_dispensings_once(spark, tmp_path):
+    """Made-up demand in a table of its own; the forecast works on sums per month, not on its rows."""
+    demand = [("S1", f"A{a}", month(m), 5.0) for a in range(3) for m in range(4) for _ in range(2)]
+    spark.createDataFrame(demand, "sucursal string, codigo_iglobal string, mes date, cantidad double").write.parquet(f"{tmp_path}/demand")
+    table = spark.read.parquet(f"{tmp_path}/demand")
+    found = forecast.forecast_demand(forecast.monthly_series(table, table.select("sucursal", "mes").distinct()))
+    assert not set(found.inputFiles()) & set(table.inputFiles())
+    assert sorted((r.codigo_iglobal, r.mes, r.cantidad_prevista) for r in found.collect()) == [(f"A{a}", month(4), 10.0) for a in range(3)]
