@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.text import fold_accents
 from sheetflow.operators.variants import one_edit_groups
+from sheetflow.sinks.storage import materialize
 
 
 def folded_key(c: Column) -> Column:
@@ -42,12 +43,12 @@ def suggest_codes(mapped: DataFrame) -> DataFrame:
 
     ``mapped`` has one row per dispensing row with ``articulo_norm`` and
     ``codigo_iglobal``. ``support`` is the number of dispensing rows behind the
-    suggested code.
+    suggested code. The rows are counted once per key, and all evidence comes from these counts.
     """
     keyed = mapped.where(F.col("articulo_norm").isNotNull() & (F.col("articulo_norm") != F.lit("")))
-    per_key = keyed.groupBy("articulo_norm").agg(
+    per_key = materialize(keyed.groupBy("articulo_norm").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.max("codigo_iglobal").alias("codigo")
-    )
+    ))
     known = per_key.where(F.col("codigo").isNotNull())
     unknown = per_key.where(F.col("codigo").isNull()).select("articulo_norm", "n_rows")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.operators import forecast
 from sheetflow.operators.candidates import dictionary_candidates
+from sheetflow.operators.suggest import suggest_codes
 from tests.workbooks import rows
 
 
@@ -86,3 +87,13 @@ def test_forecast_reads_dispensings_once(spark, tmp_path):
     found = forecast.forecast_demand(forecast.monthly_series(table, table.select("sucursal", "mes").distinct()))
     assert not set(found.inputFiles()) & set(table.inputFiles())
     assert sorted((r.codigo_iglobal, r.mes, r.cantidad_prevista) for r in found.collect()) == [(f"A{a}", month(4), 10.0) for a in range(3)]
+
+
+def test_code_suggestions_read_dispensings_once(spark, tmp_path):
+    """Made-up keys in a table of their own; the suggestions work on counts per key, not on its rows."""
+    held = [("ABCD", "C1"), ("ABCD", "C1"), ("ABCE", None), ("XYZ", None)]
+    spark.createDataFrame(held, "articulo_norm string, codigo_iglobal string").write.parquet(f"{tmp_path}/mapped")
+    table = spark.read.parquet(f"{tmp_path}/mapped")
+    found = suggest_codes(table)
+    assert not set(found.inputFiles()) & set(table.inputFiles())
+    assert rows(found) == [("ABCE", 1, "C1", "one_edit", 2), ("XYZ", 1, None, None, None)]
